@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["sightings", "uploads", "sightings_v1", "device_names", "environment_rules",
@@ -25,7 +26,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -41,6 +42,8 @@ def _norm(v):
         return v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
