@@ -80,3 +80,12 @@ def test_sorted_reports_are_sorted(spark, sf001):
     assert rows == sorted(rows, key=lambda r: (-r[0].timestamp(), r[1]))
     rows = [r["ts"] for r in graphs.sightings_in_range_job(spark, sf001).collect()]
     assert rows == sorted(rows, reverse=True)
+
+
+@pytest.mark.parametrize("name", ["device_series", "recent_device_series", "time_extent"])
+def test_graph_day_jobs_at_larger_scale(spark, data_root, name):
+    tables = os.path.join(data_root, "sf0.1")
+    got = JOBS[name](spark, tables)
+    expected = duck(tables, reference_sql(name))
+    assert len(expected) > 0
+    assert_same_rows(got, expected)
