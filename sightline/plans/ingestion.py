@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans import defaults as d
 from sightline.session import new_output_path, use_utc
-from sightline.sources import ingest, legacy, payloads
+from sightline.sources import export, ingest, legacy, payloads
 from sightline.sources.tables import read_sightings, read_table, write_sightings
 
 
@@ -69,3 +69,11 @@ def encode_scan_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     scans = payloads.legacy_scans(read_table(spark, tables_dir, "sightings_v1"), width_seconds=5)
     return payloads.encode_scan_payloads(scans, d.FLEET_SALT, threshold=-150, ref_rssi=-140, exponent=2)
+
+
+def export_sightings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every sighting as the labelled seven-column CSV export and read it back."""
+    use_utc(spark)
+    path = new_output_path(spark, "export_sightings")
+    export.export_sightings(read_table(spark, tables_dir, "sightings"), path)
+    return spark.read.option("header", True).csv(path)
