@@ -16,6 +16,18 @@ from sightline.operators.scans import apply_threshold_changes
 from sightline.sources import ingest
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed
+    incrementally) unless the session already names a state store provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -27,6 +39,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 def start_append(df: DataFrame, sink_path: str, checkpoint_path: str, partition_by: tuple[str, ...] = (),
                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Append the finalized rows of a streaming DataFrame to a Parquet sink."""
+    use_rocksdb_state(df.sparkSession)
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", sink_path).option("checkpointLocation", checkpoint_path))
     if partition_by:
@@ -60,6 +73,8 @@ def start_threshold_filter(snapshots: DataFrame, changes_path: str, sink_path: s
     changes to; each micro-batch joins against its current content. Each
     batch's output goes to its own folder, overwritten on replay.
     """
+    use_rocksdb_state(snapshots.sparkSession)
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
         changes = spark.read.parquet(changes_path).select("seq", "sensor_id", "ts", "threshold")
