@@ -80,12 +80,15 @@ def parse_bound(value: str | dt.datetime | None, default: dt.datetime) -> dt.dat
     return parsed.astimezone(dt.timezone.utc)
 
 
-def resolve_range(start, end, now: dt.datetime | None = None,
+def resolve_range(start, end, now=None,
                   default_span: dt.timedelta = dt.timedelta(hours=1)) -> tuple[dt.datetime, dt.datetime]:
-    """Bounds of a report range; each missing bound defaults independently
-    (start to ``now`` minus one hour, end to ``now``)."""
-    now = parse_bound(now, dt.datetime.now(dt.timezone.utc)) if now is not None else dt.datetime.now(dt.timezone.utc)
-    return parse_bound(start, now - default_span), parse_bound(end, now)
+    """Bounds of a report range as aware UTC datetimes.
+
+    Each missing bound defaults on its own: ``start`` to ``now`` minus one
+    hour, ``end`` to ``now`` (the current time unless given).
+    """
+    current = parse_bound(now, dt.datetime.now(dt.timezone.utc))
+    return parse_bound(start, current - default_span), parse_bound(end, current)
 
 
 def ts_literal(value: dt.datetime) -> Column:

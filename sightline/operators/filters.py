@@ -8,17 +8,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.device import name_matches
-from sightline.functions.time import epoch_seconds, in_range
+from sightline.functions.device import name_matches, normalized_name
+from sightline.functions.time import epoch_seconds, in_range, resolve_range
 
 
-def sightings_in_range(df: DataFrame, start: dt.datetime, end: dt.datetime,
-                       devices: Iterable[str] = ()) -> DataFrame:
+def sightings_in_range(df: DataFrame, start: dt.datetime | str | None, end: dt.datetime | str | None,
+                       devices: Iterable[str] = (), now: dt.datetime | str | None = None) -> DataFrame:
     """Rows with ``start <= ts <= end`` (optionally only listed devices), newest first.
 
-    An empty device list means all devices. The range predicate reaches the
-    Parquet scan as a pushed filter.
+    Bounds may be datetimes or ISO text (UTC when no zone is given; malformed
+    text raises ``ValueError``). A missing start is ``now`` minus one hour, a
+    missing end is ``now``. An empty device list means all devices. The range
+    predicate reaches the Parquet scan as a pushed filter.
     """
+    start, end = resolve_range(start, end, now)
     devices = list(dict.fromkeys(devices))
     cond = in_range("ts", start, end)
     if devices:
@@ -31,6 +34,11 @@ def filter_by_name(df: DataFrame, terms: Iterable[str]) -> DataFrame:
     return df.where(name_matches("name", list(terms)))
 
 
+def normalize_names(df: DataFrame) -> DataFrame:
+    """NULL or empty names become ``Others``."""
+    return df.withColumn("name", normalized_name("name"))
+
+
 def filter_by_signal(df: DataFrame, threshold: int) -> DataFrame:
     """Rows with ``rssi >= threshold``."""
     return df.where(F.col("rssi") >= F.lit(threshold))
