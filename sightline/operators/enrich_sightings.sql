@@ -7,7 +7,7 @@ WITH reg AS (SELECT oui, arg_max(vendor, line_no) AS vendor FROM (
 GROUP BY oui),
 n AS (SELECT mac, arg_max(name, seq) AS name FROM device_names GROUP BY mac)
 SELECT s.id, s.mac, CASE WHEN s.mac <> '' THEN sha256(s.mac || 'k7-fleet-salt') ELSE s.mac_hash END AS mac_hash,
-       s.rssi, s.ts, coalesce(n.name, s.name) AS name, pow(10.0, (-60.0 - s.rssi) / 20.0) AS distance,
+       s.rssi, make_timestamp(epoch_us(s.ts)) AS ts, coalesce(n.name, s.name) AS name, pow(10.0, (-60.0 - s.rssi) / 20.0) AS distance,
        s.service_uuid, s.manufacturer_data,
        coalesce((SELECT arg_max(r.environment, r.seq) FROM environment_rules r
                  WHERE r.start_ts <= s.ts AND s.ts <= r.end_ts), s.environment) AS environment,

@@ -3,10 +3,11 @@
 A moving device's signal trends and spreads; a stationary one stays flat.
 Features are computed per device without ever collecting a device's rows:
 the least-squares slope of RSSI on the reading's position (0..n-1, ordered
-by whole epoch second then id) is assembled from per-(device, hour)
+by whole epoch second then id) is assembled from per-(device, minute)
 co-moments, combined exactly with the parallel (Chan) update. Positions
-inside an hour come from a window over that hour only; the hour's offset is
-the count of the device's earlier readings.
+inside a minute come from a window over that minute only; the minute's
+offset is the count of the device's earlier readings. A device seen by every
+sensor thus never sorts more than one minute of its readings in one task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ FEATURES = ("slope", "variance", "std_dev", "rssi_range")
 CLASSES = ("moving", "stationary")
 #: Hash buckets used to rank devices for the split without a single-task sort.
 SPLIT_BUCKETS = 65536
-CHUNK_SECONDS = 3600
+CHUNK_SECONDS = 60
 
 
 def motion_features(df: DataFrame, min_samples: int = 4, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

@@ -7,5 +7,6 @@ g AS (SELECT sensor_id, ts,
       FROM k),
 s AS (SELECT sensor_id, ts, sum(new_session) OVER (PARTITION BY sensor_id ORDER BY ts
                                                    ROWS UNBOUNDED PRECEDING) AS session FROM g)
-SELECT sensor_id, min(ts) AS start_ts, max(ts) + INTERVAL 5 SECOND AS end_ts, count(*) AS count
+SELECT sensor_id, make_timestamp(epoch_us(min(ts))) AS start_ts,
+       make_timestamp(epoch_us(max(ts)) + 5000000) AS end_ts, count(*) AS count
 FROM s GROUP BY sensor_id, session

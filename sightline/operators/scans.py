@@ -15,8 +15,11 @@ from sightline.functions.device import path_loss_distance
 from sightline.functions.time import bucket_start, plus_seconds
 from sightline.session import sized_broadcast
 
-#: Time grain of the partial sessions and threshold ranges.
-GRAIN_SECONDS = 3600
+#: Time grain of partial presence sessions: sessions are found per
+#: (sensor, minute) in parallel and stitched per sensor afterwards.
+SESSION_GRAIN_SECONDS = 60
+#: Time grain the threshold validity ranges are exploded to.
+RANGE_GRAIN_SECONDS = 3600
 
 
 def scan_snapshots(df: DataFrame, width_seconds: int = 5) -> DataFrame:
@@ -50,14 +53,15 @@ def scan_summary(snapshots: DataFrame, threshold: int = -80) -> DataFrame:
 
 
 def presence_sessions(df: DataFrame, threshold: int = -80, hold_seconds: int = 5,
-                      grain_seconds: int = GRAIN_SECONDS) -> DataFrame:
+                      grain_seconds: int = SESSION_GRAIN_SECONDS) -> DataFrame:
     """Occupancy sessions per sensor: first passing sighting to last plus ``hold``.
 
     A new session starts when the gap to the previous passing sighting exceeds
     ``hold``; a gap of exactly ``hold`` continues it. Sessions are first found
-    per (sensor, hour) in parallel, then partial sessions that touch across an
-    hour boundary are stitched per sensor, so a busy sensor never funnels all
-    its sightings through one task.
+    per (sensor, minute) in parallel, then partial sessions that touch across
+    a minute boundary are stitched per sensor, so a busy sensor (or the NULL
+    sensor of old rows) never funnels all its sightings through one task;
+    the stitching step sees at most one partial session per sensor-minute.
     """
     hold = f"{hold_seconds} seconds"
     partial = (df.where(F.col("rssi") >= F.lit(threshold))
@@ -86,13 +90,15 @@ def threshold_ranges(changes: DataFrame) -> DataFrame:
 
 
 def apply_threshold_changes(snapshots: DataFrame, changes: DataFrame, width_seconds: int = 5,
-                            default: int = -80, grain_seconds: int = GRAIN_SECONDS) -> DataFrame:
+                            default: int = -80, grain_seconds: int = RANGE_GRAIN_SECONDS) -> DataFrame:
     """Filter scans by the threshold their sensor had at the end of the scan.
 
     An as-of join: closed ranges are exploded to the hours they touch and
     equi-joined on (sensor, hour); each sensor's open-ended latest range is
     joined on the sensor alone. Each scan matches at most one range; scans of
     sensors without an earlier change (or NULL sensors) use ``default``.
+    Rows of the NULL sensor can match nothing, so their join key is spread
+    by row id instead of sending them all to one partition.
     """
     ranges = threshold_ranges(changes)
     closed = ranges.where(F.col("until").isNotNull()).select(
@@ -102,17 +108,23 @@ def apply_threshold_changes(snapshots: DataFrame, changes: DataFrame, width_seco
         F.col("ts").alias("_from"), F.col("until").alias("_until"), F.col("threshold").alias("_closed"))
     opened = ranges.where(F.col("until").isNull()).select(
         F.col("sensor_id").alias("_open_sensor"), F.col("ts").alias("_open_from"), F.col("threshold").alias("_open"))
-    scans = snapshots.withColumn("_end", plus_seconds("scan_ts", width_seconds)) \
-        .withColumn("_grain", F.unix_seconds(bucket_start("_end", grain_seconds)))
-    closed = closed.select(F.col("sensor_id").alias("_closed_sensor"), F.col("_grain").alias("_closed_grain"),
-                           "_from", "_until", "_closed")
+    no_sensor = F.col("sensor_id").isNull()
+    scans = (snapshots.withColumn("_end", plus_seconds("scan_ts", width_seconds))
+             .withColumn("_grain", F.unix_seconds(bucket_start("_end", grain_seconds)))
+             .withColumn("_no_sensor", no_sensor)
+             .withColumn("_sensor_key", F.when(no_sensor, F.col("id").cast("string")).otherwise(F.col("sensor_id"))))
+    closed = closed.select(F.lit(False).alias("_closed_none"), F.col("sensor_id").alias("_closed_sensor"),
+                           F.col("_grain").alias("_closed_grain"), "_from", "_until", "_closed")
     joined = scans.join(
         sized_broadcast(closed),
-        (F.col("sensor_id") == F.col("_closed_sensor")) & (F.col("_grain") == F.col("_closed_grain"))
+        (F.col("_no_sensor") == F.col("_closed_none")) & (F.col("_sensor_key") == F.col("_closed_sensor"))
+        & (F.col("_grain") == F.col("_closed_grain"))
         & (F.col("_from") <= F.col("_end")) & (F.col("_end") < F.col("_until")), "left")
+    opened = opened.withColumn("_open_none", F.lit(False))
     joined = joined.join(
         sized_broadcast(opened),
-        (F.col("sensor_id") == F.col("_open_sensor")) & (F.col("_open_from") <= F.col("_end")), "left")
+        (F.col("_no_sensor") == F.col("_open_none")) & (F.col("_sensor_key") == F.col("_open_sensor"))
+        & (F.col("_open_from") <= F.col("_end")), "left")
     threshold = F.coalesce(F.col("_closed"), F.col("_open"), F.lit(default))
     return (joined.select("sensor_id", "scan_ts", "mac_hash", "rssi", threshold.alias("threshold"))
             .where(F.col("rssi") >= F.col("threshold")))

@@ -16,7 +16,7 @@ v AS (SELECT *, CASE
         WHEN json_type(el, '$.manufacturer_data') = 'NULL' THEN 'null manufacturer_data'
       END AS reason FROM x)
 SELECT payload_id * 65536 + pos AS id, '' AS mac, el->>'mac_hash' AS mac_hash,
-       CAST(trunc(CAST(el->>'rssi' AS DOUBLE)) AS INTEGER) AS rssi, received_at AS ts, el->>'name' AS name,
+       CAST(trunc(CAST(el->>'rssi' AS DOUBLE)) AS INTEGER) AS rssi, make_timestamp(epoch_us(received_at)) AS ts, el->>'name' AS name,
        CAST(el->>'distance' AS DOUBLE) AS distance, coalesce(el->>'service_uuid', '') AS service_uuid,
        coalesce(el->>'manufacturer_data', '') AS manufacturer_data,
        CASE WHEN json_type(el, '$.environment') IS NULL THEN ''

@@ -14,10 +14,10 @@ TABLES = ["sightings", "uploads", "sightings_v1", "device_names", "environment_r
           "registry_lines", "threshold_changes", "motion_labels"]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str, time_zone: str = "UTC") -> pd.DataFrame:
     """Run reference SQL with each table registered as a view under its name."""
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{time_zone}'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):

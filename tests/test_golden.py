@@ -119,7 +119,7 @@ def test_presence_sessions_stitch_across_hours(spark):
     base = dt.datetime(2025, 4, 21, 10, 59, 52, tzinfo=dt.timezone.utc)
     rows = [(i, "", "x", -40, base + dt.timedelta(seconds=4 * i), "", 0.0, "", "", "", "s1") for i in range(6)]
     df = spark.createDataFrame(rows, schema.SIGHTINGS)
-    got = scans.presence_sessions(df, grain_seconds=3600).collect()
+    got = scans.presence_sessions(df, grain_seconds=10).collect()
     assert len(got) == 1 and got[0]["count"] == 6
 
 

@@ -89,3 +89,15 @@ def test_graph_day_jobs_at_larger_scale(spark, data_root, name):
     expected = duck(tables, reference_sql(name))
     assert len(expected) > 0
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("name", ["active_seconds", "available_days", "presence_sessions", "shared_time_axis"])
+def test_results_do_not_depend_on_time_zone(spark, sf001, name):
+    # An offset that is not a whole hour shows any zone-dependent bucketing.
+    expected = duck(sf001, reference_sql(name), time_zone="Asia/Kathmandu")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        got = JOBS[name](spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, expected)
