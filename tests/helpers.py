@@ -57,7 +57,9 @@ def _norm(v):
 
 
 def rows_of(frame) -> list[tuple]:
-    """Rows of a Spark DataFrame or pandas frame as normalized tuples."""
+    """Rows of a Spark DataFrame or pandas frame (or a list of rows) as normalized tuples."""
+    if isinstance(frame, list):
+        return [tuple(_norm(x) for x in r) for r in frame]
     if hasattr(frame, "toPandas"):
         rows = [tuple(r) for r in frame.collect()]
     else:

@@ -3,9 +3,12 @@
 import os
 
 import pytest
-from helpers import assert_same_rows, duck
+from helpers import assert_same_rows, duck, rows_of
 
+from sightline.operators import reports as ops_reports
+from sightline.operators import scans as ops_scans
 from sightline.plans import enrichment, graphs, ingestion, motion, reports, scanning
+from sightline.sources.tables import read_table
 
 LIB = os.path.join(os.path.dirname(__file__), "..", "sightline")
 
@@ -91,13 +94,21 @@ def test_graph_day_jobs_at_larger_scale(spark, data_root, name):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("name", ["active_seconds", "available_days", "presence_sessions", "shared_time_axis"])
-def test_results_do_not_depend_on_time_zone(spark, sf001, name):
+ZONE_FREE = {
+    "active_seconds": lambda df: ops_reports.active_seconds(df),
+    "available_days": lambda df: ops_reports.available_days(df),
+    "presence_sessions": lambda df: ops_scans.presence_sessions(df),
+    "interval_stats": lambda df: ops_reports.interval_stats(df),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ZONE_FREE))
+def test_operators_do_not_depend_on_time_zone(spark, sf001, name):
     # An offset that is not a whole hour shows any zone-dependent bucketing.
     expected = duck(sf001, reference_sql(name), time_zone="Asia/Kathmandu")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     try:
-        got = JOBS[name](spark, sf001)
+        got = rows_of(ZONE_FREE[name](read_table(spark, sf001, "sightings")))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(got, expected)
