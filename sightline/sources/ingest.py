@@ -160,19 +160,25 @@ def upload_receipts(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
                          F.array_sort(ids).alias("ids"), *carry)
 
 
-def _existing(spark: SparkSession, path: str, days: list) -> DataFrame | None:
+def _existing(spark: SparkSession, path: str, days: list, key: str, lo: int, hi: int) -> DataFrame | None:
+    """Keys already stored in ``path`` for the given days and key range.
+
+    Ids follow upload arrival order, so a batch covers a narrow key range;
+    the range filter reaches the Parquet reader, whose statistics skip the
+    other row groups of those days.
+    """
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return df.where(F.col("day").isin(days))
+    return df.where(F.col("day").isin(days) & F.col(key).between(lo, hi)).select(key)
 
 
-def _append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str], days: list,
+def _append_new(spark: SparkSession, df: DataFrame, path: str, key: str, days: list, lo: int, hi: int,
                 writer=None) -> None:
-    existing = _existing(spark, path, days) if days else None
+    existing = _existing(spark, path, days, key, lo, hi) if days else None
     if existing is not None:
-        df = df.join(existing.select(*keys).distinct(), keys, "left_anti")
+        df = df.join(existing.distinct(), key, "left_anti")
     if writer is not None:
         writer(df, path)
     else:
@@ -186,19 +192,23 @@ def ingest(spark: SparkSession, envelopes: DataFrame, stage_path: str, sightings
     The parsed uploads are written to ``stage_path`` (overwritten, so a
     re-run of the same batch is harmless) and read back, which cuts the
     lineage before the three writes. Each sink is partitioned by the UTC day
-    of arrival; rows whose key is already in the sink for that day are
-    skipped, so ingesting the same uploads again adds nothing.
+    of arrival; rows whose key is already in the sink (same day, within the
+    batch's key range) are skipped, so ingesting the same uploads again, or
+    replaying a micro-batch, adds nothing.
     """
     parsed = parse_uploads(envelopes).withColumn("day", utc_day("received_at"))
     parsed.write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     days = [r["day"] for r in staged.select("day").distinct().collect()]
+    if not days:
+        return
+    lo, hi = staged.agg(F.min("payload_id"), F.max("payload_id")).first()
     by_day = staged.select(*[c for c in staged.columns if c != "day"])
-    sightings = stored_sightings(by_day)
-    _append_new(spark, sightings.withColumn("day", utc_day("ts")), sightings_path, ["id"], days,
+    sightings = stored_sightings(by_day).withColumn("day", utc_day("ts"))
+    _append_new(spark, sightings, sightings_path, "id", days, lo * MAX_ELEMENTS, hi * MAX_ELEMENTS + MAX_ELEMENTS - 1,
                 writer=lambda df, path: write_sightings(df, path, mode="append"))
-    _append_new(spark, upload_rejects(staged, carry=("day",)), rejects_path, ["payload_id"], days)
-    _append_new(spark, upload_receipts(staged, carry=("day",)), receipts_path, ["payload_id"], days)
+    _append_new(spark, upload_rejects(staged, carry=("day",)), rejects_path, "payload_id", days, lo, hi)
+    _append_new(spark, upload_receipts(staged, carry=("day",)), receipts_path, "payload_id", days, lo, hi)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
