@@ -101,30 +101,26 @@ def apply_threshold_changes(snapshots: DataFrame, changes: DataFrame, width_seco
     by row id instead of sending them all to one partition.
     """
     ranges = threshold_ranges(changes)
+    hours = F.sequence(F.unix_seconds(bucket_start("ts", grain_seconds)),
+                       F.unix_seconds(bucket_start("until", grain_seconds)), F.lit(grain_seconds).cast("long"))
     closed = ranges.where(F.col("until").isNotNull()).select(
-        "sensor_id", F.explode(F.sequence(F.unix_seconds(bucket_start("ts", grain_seconds)),
-                                          F.unix_seconds(bucket_start("until", grain_seconds)),
-                                          F.lit(grain_seconds).cast("long"))).alias("_grain"),
-        F.col("ts").alias("_from"), F.col("until").alias("_until"), F.col("threshold").alias("_closed"))
+        F.lit(False).alias("_c_none"), F.col("sensor_id").alias("_c_sensor"), F.explode(hours).alias("_c_grain"),
+        F.col("ts").alias("_c_from"), F.col("until").alias("_c_until"), F.col("threshold").alias("_closed"))
     opened = ranges.where(F.col("until").isNull()).select(
-        F.col("sensor_id").alias("_open_sensor"), F.col("ts").alias("_open_from"), F.col("threshold").alias("_open"))
+        F.lit(False).alias("_o_none"), F.col("sensor_id").alias("_o_sensor"), F.col("ts").alias("_o_from"),
+        F.col("threshold").alias("_open"))
     no_sensor = F.col("sensor_id").isNull()
     scans = (snapshots.withColumn("_end", plus_seconds("scan_ts", width_seconds))
              .withColumn("_grain", F.unix_seconds(bucket_start("_end", grain_seconds)))
-             .withColumn("_no_sensor", no_sensor)
-             .withColumn("_sensor_key", F.when(no_sensor, F.col("id").cast("string")).otherwise(F.col("sensor_id"))))
-    closed = closed.select(F.lit(False).alias("_closed_none"), F.col("sensor_id").alias("_closed_sensor"),
-                           F.col("_grain").alias("_closed_grain"), "_from", "_until", "_closed")
-    joined = scans.join(
-        sized_broadcast(closed),
-        (F.col("_no_sensor") == F.col("_closed_none")) & (F.col("_sensor_key") == F.col("_closed_sensor"))
-        & (F.col("_grain") == F.col("_closed_grain"))
-        & (F.col("_from") <= F.col("_end")) & (F.col("_end") < F.col("_until")), "left")
-    opened = opened.withColumn("_open_none", F.lit(False))
-    joined = joined.join(
-        sized_broadcast(opened),
-        (F.col("_no_sensor") == F.col("_open_none")) & (F.col("_sensor_key") == F.col("_open_sensor"))
-        & (F.col("_open_from") <= F.col("_end")), "left")
+             .withColumn("_none", no_sensor)
+             .withColumn("_sensor", F.when(no_sensor, F.col("id").cast("string")).otherwise(F.col("sensor_id"))))
+    in_closed = ((F.col("_none") == F.col("_c_none")) & (F.col("_sensor") == F.col("_c_sensor"))
+                 & (F.col("_grain") == F.col("_c_grain"))
+                 & (F.col("_c_from") <= F.col("_end")) & (F.col("_end") < F.col("_c_until")))
+    in_open = ((F.col("_none") == F.col("_o_none")) & (F.col("_sensor") == F.col("_o_sensor"))
+               & (F.col("_o_from") <= F.col("_end")))
+    joined = (scans.join(sized_broadcast(closed), in_closed, "left")
+              .join(sized_broadcast(opened), in_open, "left"))
     threshold = F.coalesce(F.col("_closed"), F.col("_open"), F.lit(default))
     return (joined.select("sensor_id", "scan_ts", "mac_hash", "rssi", threshold.alias("threshold"))
             .where(F.col("rssi") >= F.col("threshold")))

@@ -19,12 +19,14 @@ from pyspark.sql.utils import AnalysisException
 
 from sightline import schema
 from sightline.functions.time import utc_day
-from sightline.sources.tables import read_sightings, write_sightings
+from sightline.sources.tables import write_sightings
 
 #: Most elements one upload may carry; larger uploads are rejected whole.
 MAX_ELEMENTS = 65536
 
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+_RESULTS_TYPE = ("array<struct<pos:int,reason:string,mac_hash:string,rssi:int,name:string,distance:double,"
+                 "service_uuid:string,manufacturer_data:string,environment:string>>")
 
 
 def _member(el: Column, key: str) -> Column:
@@ -114,10 +116,6 @@ def parse_uploads(envelopes: DataFrame) -> DataFrame:
                          F.coalesce(results, F.array().cast(_RESULTS_TYPE)).alias("results"))
 
 
-_RESULTS_TYPE = ("array<struct<pos:int,reason:string,mac_hash:string,rssi:int,name:string,distance:double,"
-                 "service_uuid:string,manufacturer_data:string,environment:string>>")
-
-
 def stored_sightings(parsed: DataFrame) -> DataFrame:
     """Sightings of the stored elements of parsed uploads."""
     kept = F.filter("results", lambda r: r["reason"].isNull())
@@ -222,4 +220,4 @@ def read_receipts(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = ["MAX_ELEMENTS", "parse_uploads", "stored_sightings", "upload_rejects", "upload_receipts",
-           "ingest", "read_rejects", "read_receipts", "read_sightings"]
+           "ingest", "read_rejects", "read_receipts"]
