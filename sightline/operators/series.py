@@ -54,7 +54,7 @@ def shared_time_axis(series: DataFrame) -> DataFrame:
 def weak_device_sightings(rows: DataFrame, ceiling: int = -50) -> DataFrame:
     """Rows of devices none of whose rows is stronger than ``ceiling``.
 
-    Judged on the given rows only. An anti join against the (small) set of
+    Decided on the given rows only. An anti join against the (small) set of
     devices with a strong reading; adaptive execution broadcasts that set or
     splits a skewed device's partition.
     """

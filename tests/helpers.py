@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and frame comparison."""
+"""Shared test helpers: DuckDB oracle runs and frame comparison."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ TABLES = ["sightings", "uploads", "sightings_v1", "device_names", "environment_r
 
 
 def duck(tables_dir: str, sql: str, time_zone: str = "UTC") -> pd.DataFrame:
-    """Run reference SQL with each table registered as a view under its name."""
+    """Run oracle SQL with each table registered as a view under its name."""
     con = duckdb.connect()
     con.execute(f"SET TimeZone='{time_zone}'")
     for t in TABLES:

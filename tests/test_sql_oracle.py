@@ -1,4 +1,4 @@
-"""Each deterministic job against its reference SQL, run by DuckDB on the same tables."""
+"""Each deterministic job against its SQL oracle (the .sql file beside its code), run by DuckDB on the same tables."""
 
 import os
 
@@ -54,7 +54,7 @@ ORDERED = {"interval_stats", "signal_bands", "near_devices", "available_days", "
            "shared_time_axis", "minute_presence_table"}
 
 
-def reference_sql(name):
+def oracle_sql(name):
     for sub in ("operators", "sources"):
         path = os.path.join(LIB, sub, f"{name}.sql")
         if os.path.exists(path):
@@ -65,17 +65,17 @@ def reference_sql(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_oracle_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
     got = JOBS[name](spark, tables)
-    expected = duck(tables, reference_sql(name))
+    expected = duck(tables, oracle_sql(name))
     assert got.columns == list(expected.columns)
     assert_same_rows(got, expected, ordered=name in ORDERED)
 
 
 def test_upload_rejects_positions_match_sql(spark, sf001):
     got = ingestion.upload_rejects_job(spark, sf001).select("payload_id", "pos")
-    assert_same_rows(got, duck(sf001, reference_sql("upload_rejects")))
+    assert_same_rows(got, duck(sf001, oracle_sql("upload_rejects")))
 
 
 def test_sorted_reports_are_sorted(spark, sf001):
@@ -89,7 +89,7 @@ def test_sorted_reports_are_sorted(spark, sf001):
 def test_graph_day_jobs_at_larger_scale(spark, data_root, name):
     tables = os.path.join(data_root, "sf0.1")
     got = JOBS[name](spark, tables)
-    expected = duck(tables, reference_sql(name))
+    expected = duck(tables, oracle_sql(name))
     assert len(expected) > 0
     assert_same_rows(got, expected)
 
@@ -105,7 +105,7 @@ ZONE_FREE = {
 @pytest.mark.parametrize("name", sorted(ZONE_FREE))
 def test_operators_do_not_depend_on_time_zone(spark, sf001, name):
     # An offset that is not a whole hour shows any zone-dependent bucketing.
-    expected = duck(sf001, reference_sql(name), time_zone="Asia/Kathmandu")
+    expected = duck(sf001, oracle_sql(name), time_zone="Asia/Kathmandu")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     try:
         got = rows_of(ZONE_FREE[name](read_table(spark, sf001, "sightings")))
