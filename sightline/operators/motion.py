@@ -116,7 +116,7 @@ def train_motion_model(train: DataFrame, trees: int = 100, seed: int = 42, max_d
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label_index", predictionCol="_prediction",
                                     numTrees=trees, seed=seed, impurity="gini", bootstrap=True,
                                     featureSubsetStrategy="sqrt", maxDepth=max_depth,
-                                    rawPredictionCol="_raw", probabilityCol="_probability")
+                                    maxMemoryInMB=1024, rawPredictionCol="_raw", probabilityCol="_probability")
     return Pipeline(stages=[assembler, forest]).fit(_with_label_index(train))
 
 

@@ -1,0 +1,2 @@
+"""Reading and writing tables: the stored sightings, upload ingest, legacy
+dumps, the vendor registry, sensor payload documents and the export."""
