@@ -12,9 +12,10 @@ from sightline.functions.device import name_matches, normalized_name
 from sightline.functions.time import epoch_seconds, in_range, resolve_range
 
 
-def sightings_in_range(df: DataFrame, start: dt.datetime | str | None, end: dt.datetime | str | None,
-                       devices: Iterable[str] = (), now: dt.datetime | str | None = None) -> DataFrame:
-    """Rows with ``start <= ts <= end`` (optionally only listed devices), newest first.
+def rows_in_range(df: DataFrame, start: dt.datetime | str | None, end: dt.datetime | str | None,
+                  devices: Iterable[str] = (), now: dt.datetime | str | None = None) -> DataFrame:
+    """``(mac_hash, rssi, name, ts)`` of rows with ``start <= ts <= end``, optionally
+    only of the listed devices, in no particular order.
 
     Bounds may be datetimes or ISO text (UTC when no zone is given; malformed
     text raises ``ValueError``). A missing start is ``now`` minus one hour, a
@@ -26,7 +27,13 @@ def sightings_in_range(df: DataFrame, start: dt.datetime | str | None, end: dt.d
     cond = in_range("ts", start, end)
     if devices:
         cond = cond & F.col("mac_hash").isin(devices)
-    return df.where(cond).select("mac_hash", "rssi", "name", "ts").orderBy(F.desc("ts"))
+    return df.where(cond).select("mac_hash", "rssi", "name", "ts")
+
+
+def sightings_in_range(df: DataFrame, start: dt.datetime | str | None, end: dt.datetime | str | None,
+                       devices: Iterable[str] = (), now: dt.datetime | str | None = None) -> DataFrame:
+    """The rows of :func:`rows_in_range`, newest first."""
+    return rows_in_range(df, start, end, devices, now).orderBy(F.desc("ts"))
 
 
 def filter_by_name(df: DataFrame, terms: Iterable[str]) -> DataFrame:

@@ -22,7 +22,7 @@ def sightings_in_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weak_device_sightings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of devices never stronger than -50 dBm within the report range."""
-    rows = filters.sightings_in_range(_sightings(spark, tables_dir), d.REPORT_START, d.REPORT_END)
+    rows = filters.rows_in_range(_sightings(spark, tables_dir), d.REPORT_START, d.REPORT_END)
     return series.weak_device_sightings(rows, ceiling=-50)
 
 
