@@ -89,7 +89,7 @@ def _element_result(el: Column, pos: Column) -> Column:
     )
 
 
-def parse_uploads(envelopes: DataFrame) -> DataFrame:
+def parse_uploads(envelopes: DataFrame, cluster_by_day: bool = False) -> DataFrame:
     """One row per distinct upload with its outcome.
 
     Columns: ``payload_id, sensor_id, received_at, upload_reason, results``.
@@ -98,8 +98,20 @@ def parse_uploads(envelopes: DataFrame) -> DataFrame:
     ``results`` holds one struct per element with its position, rejection
     reason (NULL when stored) and parsed fields. No ``devices`` key, or an
     empty list, gives no results and no rejection.
+
+    Replayed envelopes are whole-row copies, so they share the arrival day.
+    With ``cluster_by_day`` the uploads are range-partitioned by (arrival
+    day, payload id) and deduplicated on that pair in the same shuffle, so
+    each task holds one or two days and writes few files per day partition;
+    the result then carries the ``day`` column.
     """
-    distinct = envelopes.dropDuplicates(["payload_id"])
+    if cluster_by_day:
+        distinct = (envelopes.withColumn("day", utc_day("received_at"))
+                    .repartitionByRange("day", "payload_id").dropDuplicates(["day", "payload_id"]))
+        carry = ("day",)
+    else:
+        distinct = envelopes.dropDuplicates(["payload_id"])
+        carry = ()
     parsed = distinct.withColumn("_v", F.try_parse_json("body"))
     parsed = (parsed.withColumn("_devices", F.variant_get("_v", "$.devices", "variant"))
               .withColumn("_arr", F.try_variant_get("_v", "$.devices", "array<variant>")))
@@ -113,7 +125,7 @@ def parse_uploads(envelopes: DataFrame) -> DataFrame:
     results = F.when(F.col("upload_reason").isNull() & F.col("_arr").isNotNull(),
                      F.transform("_arr", lambda el, i: _element_result(el, i)))
     return parsed.select("payload_id", "sensor_id", "received_at", "upload_reason",
-                         F.coalesce(results, F.array().cast(_RESULTS_TYPE)).alias("results"))
+                         F.coalesce(results, F.array().cast(_RESULTS_TYPE)).alias("results"), *carry)
 
 
 def stored_sightings(parsed: DataFrame) -> DataFrame:
@@ -194,8 +206,7 @@ def ingest(spark: SparkSession, envelopes: DataFrame, stage_path: str, sightings
     batch's key range) are skipped, so ingesting the same uploads again, or
     replaying a micro-batch, adds nothing.
     """
-    parsed = parse_uploads(envelopes).withColumn("day", utc_day("received_at"))
-    parsed.write.mode("overwrite").parquet(stage_path)
+    parse_uploads(envelopes, cluster_by_day=True).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     days = [r["day"] for r in staged.select("day").distinct().collect()]
     if not days:
