@@ -46,7 +46,7 @@ def upgrade_sightings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy dump upgraded and written as a new sightings table."""
     use_utc(spark)
     path = new_output_path(spark, "upgrade_sightings")
-    write_sightings(legacy.upgrade_sightings(read_table(spark, tables_dir, "sightings_v1")), path)
+    write_sightings(legacy.upgrade_sightings(read_table(spark, tables_dir, "sightings_v1"), cluster_by_day=True), path)
     return read_sightings(spark, path)
 
 
@@ -59,7 +59,7 @@ def merge_legacy_sightings_job(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     target = new_output_path(spark, "merge_legacy_sightings")
     write_sightings(read_table(spark, tables_dir, "sightings"), target)
-    upgraded = legacy.upgrade_sightings(read_table(spark, tables_dir, "sightings_v1"))
+    upgraded = legacy.upgrade_sightings(read_table(spark, tables_dir, "sightings_v1"), cluster_by_day=True)
     legacy.merge_legacy(spark, target, upgraded, new_output_path(spark, "merge_legacy_staging"))
     return read_sightings(spark, target)
 

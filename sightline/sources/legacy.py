@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sightline import schema
+from sightline.functions.time import utc_day
 from sightline.sources.tables import write_sightings
 
 
-def upgrade_sightings(old: DataFrame) -> DataFrame:
+def upgrade_sightings(old: DataFrame, cluster_by_day: bool = False) -> DataFrame:
     """Bring first-layout rows to the current layout.
 
     A dump may repeat whole rows; each id is kept once. Later layouts added
     ``distance`` (0), ``environment`` (NULL) and ``mac_hash`` (''); the
     sensor is unknown. Nothing is trimmed, re-cased or filtered.
+
+    Repeated rows are whole copies, so they share a day. With
+    ``cluster_by_day`` the dump is range-partitioned by (day, id) and
+    deduplicated on that pair in the same shuffle, so a following write by
+    day produces few files per day partition.
     """
-    return (old.dropDuplicates(["id"])
+    if cluster_by_day:
+        distinct = (old.withColumn("_day", utc_day("timestamp"))
+                    .repartitionByRange("_day", "id").dropDuplicates(["_day", "id"]))
+    else:
+        distinct = old.dropDuplicates(["id"])
+    return (distinct
             .select("id", "mac", F.lit("").alias("mac_hash"), "rssi", F.col("timestamp").alias("ts"), "name",
                     F.lit(0.0).alias("distance"), "service_uuid", "manufacturer_data",
                     F.lit(None).cast("string").alias("environment"),
