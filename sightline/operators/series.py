@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sightline.functions.time import bucket_start, clock_label, in_range
+from sightline.functions.time import bucket_start, clock_label, in_range, resolve_range
 
 #: Width of the first-level point chunks.
 CHUNK_SECONDS = 3600
@@ -79,8 +79,12 @@ def _points(rows: DataFrame, newest_first: bool) -> DataFrame:
 def device_series(df: DataFrame, devices: Iterable[str], start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Oldest-first ``(ts, rssi)`` points per requested device within the range.
 
-    Repeated devices collapse; a device without rows gets an empty list.
+    Both bounds are required. Repeated devices collapse; a device without
+    rows gets an empty list.
     """
+    if start is None or end is None:
+        raise ValueError("device_series needs both range bounds")
+    start, end = resolve_range(start, end)
     wanted = list(dict.fromkeys(devices))
     spark: SparkSession = df.sparkSession
     requested = spark.createDataFrame([(d,) for d in wanted], StructType([StructField("mac_hash", StringType())]))
@@ -94,11 +98,13 @@ def device_series(df: DataFrame, devices: Iterable[str], start: dt.datetime, end
 
 def recent_device_series(df: DataFrame, start: dt.datetime, end: dt.datetime, devices: Iterable[str] = (),
                          only_weak: bool = False, ceiling: int = -50) -> DataFrame:
-    """Newest-first series per device seen in the range, latest seen first.
+    """Newest-first series per device seen in the range.
 
-    With ``only_weak``, a device with an in-range reading above ``ceiling``
-    keeps its row and ``last_seen`` but shows no points.
+    Devices come most recently seen first, or in request order when devices
+    are listed. With ``only_weak``, a device with an in-range reading above
+    ``ceiling`` keeps its row and ``last_seen`` but shows no points.
     """
+    start, end = resolve_range(start, end)
     wanted = list(dict.fromkeys(devices))
     cond = in_range("ts", start, end)
     if wanted:
@@ -107,7 +113,9 @@ def recent_device_series(df: DataFrame, start: dt.datetime, end: dt.datetime, de
     points = F.col("points")
     if only_weak:
         points = F.when(F.col("max_rssi") > F.lit(ceiling), F.array().cast(f"array<{_POINT}>")).otherwise(points)
-    return series.select("mac_hash", "last_seen", points.alias("points")).orderBy(F.desc("last_seen"))
+    order = (F.array_position(F.array(*[F.lit(w) for w in wanted]), F.col("mac_hash")) if wanted
+             else F.desc("last_seen"))
+    return series.select("mac_hash", "last_seen", points.alias("points")).orderBy(order)
 
 
 def time_extent(series: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from fixtures import t, ten_sightings
 from pyspark.sql import functions as F
 
@@ -130,3 +131,14 @@ def test_motion_features_single_device(spark):
     assert r["mac_hash"] == "a" and r["rssi_range"] == 20
     assert abs(r["slope"] + 6.4) < 1e-12 and abs(r["variance"] - 68) < 1e-12
     assert abs(r["std_dev"] - 8.246211251235321) < 1e-12
+
+
+def test_recent_series_follow_request_order(spark):
+    got = series.recent_device_series(ten_sightings(spark), *WHOLE, devices=["c", "a", "zz"]).collect()
+    assert [r["mac_hash"] for r in got] == ["c", "a"]
+    assert [p["rssi"] for p in got[1]["points"]] == [-45, -41, -25, -29]
+
+
+def test_device_series_needs_both_bounds(spark):
+    with pytest.raises(ValueError):
+        series.device_series(ten_sightings(spark), ["a"], None, WHOLE[1])
