@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Export headers, in column order (German labels of the original sheet).
+#: Export headers in column order; the labels are German, as users of the sheet expect.
 EXPORT_HEADERS = ("MAC", "RSSI", "Name", "Distanz", "Service UUID", "Herstellerdaten", "Zeitstempel")
 
 
