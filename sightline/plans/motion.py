@@ -52,7 +52,7 @@ def _train_and_test(spark: SparkSession, tables_dir: str, root: str) -> tuple[Pi
     split = motion.split_labeled(labelled, TEST_FRACTION, SEED).select("mac_hash", "is_test")
     rows = labelled.join(split, "mac_hash")
     model = motion.train_motion_model(rows.where(~rows["is_test"]), trees=TREES, seed=SEED)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     tested = (motion.predict_motion(model, rows.where(rows["is_test"]).drop("is_test"))
               .select("mac_hash", "label", "predicted_label"))

@@ -13,6 +13,8 @@ uploads always yields the same ids.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -195,18 +197,19 @@ def _append_new(spark: SparkSession, df: DataFrame, path: str, key: str, days: l
         df.sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(path)
 
 
-def ingest(spark: SparkSession, envelopes: DataFrame, stage_path: str, sightings_path: str,
+def ingest(spark: SparkSession, envelopes: DataFrame, stage_root: str, sightings_path: str,
            rejects_path: str, receipts_path: str) -> None:
     """Parse uploads once, then append stored rows, rejects and receipts.
 
-    The parsed uploads are written to ``stage_path`` (overwritten, so a
-    re-run of the same batch is harmless) and read back, which cuts the
-    lineage before the three writes. Each sink is partitioned by the UTC day
+    The parsed uploads are written to a new folder under ``stage_root`` and
+    read back, which cuts the lineage before the three writes; nothing
+    already there is touched. Each sink is partitioned by the UTC day
     of arrival; rows whose key is already in the sink (same day, within the
     batch's key range) are skipped, so ingesting the same uploads again, or
     replaying a micro-batch, adds nothing.
     """
-    parse_uploads(envelopes, cluster_by_day=True).write.mode("overwrite").parquet(stage_path)
+    stage_path = f"{stage_root.rstrip('/')}/{uuid.uuid4().hex}"
+    parse_uploads(envelopes, cluster_by_day=True).write.parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     days = [r["day"] for r in staged.select("day").distinct().collect()]
     if not days:

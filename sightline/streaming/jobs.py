@@ -3,14 +3,16 @@
 Append-mode aggregations write to a Parquet file sink, whose commit log
 makes each micro-batch's files visible exactly once. Jobs that need batch
 logic per micro-batch (ingest, the threshold as-of join) use
-``foreachBatch`` and write each batch idempotently: a replayed batch
-overwrites its own output or skips rows already stored.
+``foreachBatch`` and write each batch idempotently: a replayed batch skips
+output that is already committed or rows already stored. Nothing is ever
+deleted or overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from sightline.operators.scans import apply_threshold_changes
 from sightline.sources import ingest
@@ -28,6 +30,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` has committed (its files are readable)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -71,7 +82,8 @@ def start_threshold_filter(snapshots: DataFrame, changes_path: str, sink_path: s
 
     ``changes_path`` is the table the control stream appends threshold
     changes to; each micro-batch joins against its current content. Each
-    batch's output goes to its own folder, overwritten on replay.
+    batch's output goes to its own folder; a replayed batch whose output was
+    already committed is skipped.
     """
     use_rocksdb_state(snapshots.sparkSession)
 
@@ -79,7 +91,10 @@ def start_threshold_filter(snapshots: DataFrame, changes_path: str, sink_path: s
         spark: SparkSession = batch.sparkSession
         changes = spark.read.parquet(changes_path).select("seq", "sensor_id", "ts", "threshold")
         out = apply_threshold_changes(batch, changes, width_seconds=width_seconds, default=default)
-        out.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        target = f"{sink_path}/batch_id={batch_id}"
+        if _committed(spark, target):
+            return
+        out.write.mode("append").parquet(target)
 
     writer = snapshots.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start()
