@@ -3,9 +3,10 @@
 An upload envelope is ``(payload_id, sensor_id, received_at, body)``; the body
 is JSON text ``{"devices": [{...}, ...]}``. Bodies are parsed once, as
 VARIANT, which tells an absent key from an explicit null and keeps numeric
-strings. Each upload becomes one row with its per-element results, so the
-stored rows, the quarantine list and the receipts all come from one parse
-and need no shuffle beyond dropping replayed envelopes.
+strings. Each element becomes one row with its outcome, so the stored
+rows, the quarantine list and the receipts all come from one parse; the
+only shuffle is the one that drops replayed envelopes, and the receipts
+reuse its partitioning by upload.
 
 Row ids are ``payload_id * 65536 + position``, so re-ingesting the same
 uploads always yields the same ids.
@@ -27,8 +28,6 @@ from sightline.sources.tables import write_sightings
 MAX_ELEMENTS = 65536
 
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-_RESULTS_TYPE = ("array<struct<pos:int,reason:string,mac_hash:string,rssi:int,name:string,distance:double,"
-                 "service_uuid:string,manufacturer_data:string,environment:string>>")
 
 
 def _member(el: Column, key: str) -> Column:
@@ -75,11 +74,9 @@ def _optional_text(el: Column, key: str) -> Column:
     return F.when(v.isNull(), F.lit("")).otherwise(_text(v))
 
 
-def _element_result(el: Column, pos: Column) -> Column:
+def _element_fields(el: Column) -> list[Column]:
     env = _member(el, "environment")
-    return F.struct(
-        pos.cast("int").alias("pos"),
-        element_reason(el).alias("reason"),
+    return [
         F.try_variant_get(el, "$.mac_hash", "string").alias("mac_hash"),
         _rssi(el).alias("rssi"),
         F.try_variant_get(el, "$.name", "string").alias("name"),
@@ -88,18 +85,21 @@ def _element_result(el: Column, pos: Column) -> Column:
         _optional_text(el, "manufacturer_data").alias("manufacturer_data"),
         F.when(env.isNull(), F.lit("")).when(F.is_variant_null(env), F.lit(None).cast("string"))
         .otherwise(_text(env)).alias("environment"),
-    )
+    ]
 
 
 def parse_uploads(envelopes: DataFrame, cluster_by_day: bool = False) -> DataFrame:
-    """One row per distinct upload with its outcome.
-
-    Columns: ``payload_id, sensor_id, received_at, upload_reason, results``.
-    ``upload_reason`` is set when the whole upload is rejected (not JSON, not
-    an object, ``devices`` null or not an array, too many elements);
-    ``results`` holds one struct per element with its position, rejection
-    reason (NULL when stored) and parsed fields. No ``devices`` key, or an
-    empty list, gives no results and no rejection.
+    """One row per element of each distinct upload, with its outcome.
+
+    Columns: ``payload_id, sensor_id, received_at, pos, reason`` and the
+    parsed fields. ``pos`` is the element's 0-based position; ``reason`` is
+    why it cannot be stored, NULL when it is stored. An upload rejected as a
+    whole (not JSON, not an object, ``devices`` null or not an array, too
+    many elements) gives one row with ``pos`` NULL and the upload's reason;
+    an upload with no ``devices`` key or an empty list gives one row with
+    both NULL. Elements are exploded before they are validated, so the
+    per-element expressions run in generated code with shared
+    subexpressions rather than inside array lambdas.
 
     Replayed envelopes are whole-row copies, so they share the arrival day.
     With ``cluster_by_day`` the uploads are range-partitioned by (arrival
@@ -123,23 +123,26 @@ def parse_uploads(envelopes: DataFrame, cluster_by_day: bool = False) -> DataFra
                      .when(F.is_variant_null("_devices"), F.lit("devices is null"))
                      .when(F.col("_arr").isNull(), F.lit("devices is not an array"))
                      .when(F.size("_arr") > MAX_ELEMENTS, F.lit(f"more than {MAX_ELEMENTS} elements")))
-    parsed = parsed.withColumn("upload_reason", upload_reason)
-    results = F.when(F.col("upload_reason").isNull() & F.col("_arr").isNotNull(),
-                     F.transform("_arr", lambda el, i: _element_result(el, i)))
-    return parsed.select("payload_id", "sensor_id", "received_at", "upload_reason",
-                         F.coalesce(results, F.array().cast(_RESULTS_TYPE)).alias("results"), *carry)
+    parsed = parsed.withColumn("_upload_reason", upload_reason)
+    elements = parsed.select(
+        "payload_id", "sensor_id", "received_at", "_upload_reason", *carry,
+        F.posexplode_outer(F.when(F.col("_upload_reason").isNull(), F.col("_arr"))).alias("pos", "_el"))
+    el = F.col("_el")
+    reason = F.when(el.isNull(), F.col("_upload_reason")).otherwise(element_reason(el))
+    return elements.select("payload_id", "sensor_id", "received_at", F.col("pos").cast("int").alias("pos"),
+                           reason.alias("reason"), *_element_fields(el), *carry)
+
+
+def _is_stored() -> Column:
+    return F.col("pos").isNotNull() & F.col("reason").isNull()
 
 
 def stored_sightings(parsed: DataFrame) -> DataFrame:
     """Sightings of the stored elements of parsed uploads."""
-    kept = F.filter("results", lambda r: r["reason"].isNull())
-    return (parsed.select("payload_id", "sensor_id", "received_at", F.explode(kept).alias("r"))
-            .select((F.col("payload_id") * F.lit(MAX_ELEMENTS) + F.col("r.pos")).alias("id"),
-                    F.lit("").alias("mac"), F.col("r.mac_hash").alias("mac_hash"), F.col("r.rssi").alias("rssi"),
-                    F.col("received_at").alias("ts"), F.col("r.name").alias("name"),
-                    F.col("r.distance").alias("distance"), F.col("r.service_uuid").alias("service_uuid"),
-                    F.col("r.manufacturer_data").alias("manufacturer_data"),
-                    F.col("r.environment").alias("environment"), "sensor_id"))
+    return (parsed.where(_is_stored())
+            .select((F.col("payload_id") * F.lit(MAX_ELEMENTS) + F.col("pos")).alias("id"),
+                    F.lit("").alias("mac"), "mac_hash", "rssi", F.col("received_at").alias("ts"), "name",
+                    "distance", "service_uuid", "manufacturer_data", "environment", "sensor_id"))
 
 
 def upload_rejects(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -147,12 +150,7 @@ def upload_rejects(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     ``carry`` names extra upload columns to keep on each row.
     """
-    whole = parsed.where(F.col("upload_reason").isNotNull()).select(
-        "payload_id", F.lit(None).cast("int").alias("pos"), F.col("upload_reason").alias("reason"), *carry)
-    bad = F.filter("results", lambda r: r["reason"].isNotNull())
-    elements = (parsed.select("payload_id", F.explode(bad).alias("r"), *carry)
-                .select("payload_id", F.col("r.pos").alias("pos"), F.col("r.reason").alias("reason"), *carry))
-    return whole.unionByName(elements)
+    return parsed.where(F.col("reason").isNotNull()).select("payload_id", "pos", "reason", *carry)
 
 
 def upload_receipts(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -160,16 +158,19 @@ def upload_receipts(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
 
     ``error`` when the whole upload is rejected, ``partial`` when some but not
     all elements are rejected, else ``success`` (also for no or no elements).
+    Parsed rows are still partitioned by upload, so this needs no shuffle
+    when it follows :func:`parse_uploads` directly.
     """
-    kept = F.filter("results", lambda r: r["reason"].isNull())
-    n_kept = F.size(kept)
-    n_bad = F.size("results") - n_kept
-    status = (F.when(F.col("upload_reason").isNotNull(), F.lit("error"))
-              .when((n_bad > 0) & (n_kept > 0), F.lit("partial"))
+    whole = F.col("pos").isNull() & F.col("reason").isNotNull()
+    bad = F.col("pos").isNotNull() & F.col("reason").isNotNull()
+    row_id = F.col("payload_id") * F.lit(MAX_ELEMENTS) + F.col("pos")
+    receipts = parsed.groupBy("payload_id", *carry).agg(
+        F.bool_or(whole).alias("_whole"), F.count_if(_is_stored()).alias("count"), F.count_if(bad).alias("_bad"),
+        F.array_sort(F.collect_list(F.when(_is_stored(), row_id))).alias("ids"))
+    status = (F.when(F.col("_whole"), F.lit("error"))
+              .when((F.col("_bad") > 0) & (F.col("count") > 0), F.lit("partial"))
               .otherwise(F.lit("success")))
-    ids = F.transform(kept, lambda r: F.col("payload_id") * F.lit(MAX_ELEMENTS) + r["pos"])
-    return parsed.select("payload_id", status.alias("status"), n_kept.cast("long").alias("count"),
-                         F.array_sort(ids).alias("ids"), *carry)
+    return receipts.select("payload_id", status.alias("status"), "count", "ids", *carry)
 
 
 def _existing(spark: SparkSession, path: str, days: list, key: str, lo: int, hi: int) -> DataFrame | None:
@@ -215,8 +216,7 @@ def ingest(spark: SparkSession, envelopes: DataFrame, stage_root: str, sightings
     if not days:
         return
     lo, hi = staged.agg(F.min("payload_id"), F.max("payload_id")).first()
-    by_day = staged.select(*[c for c in staged.columns if c != "day"])
-    sightings = stored_sightings(by_day).withColumn("day", utc_day("ts"))
+    sightings = stored_sightings(staged).withColumn("day", utc_day("ts"))
     _append_new(spark, sightings, sightings_path, "id", days, lo * MAX_ELEMENTS, hi * MAX_ELEMENTS + MAX_ELEMENTS - 1,
                 writer=lambda df, path: write_sightings(df, path, mode="append"))
     _append_new(spark, upload_rejects(staged, carry=("day",)), rejects_path, "payload_id", days, lo, hi)
