@@ -58,15 +58,13 @@ def band_series(bands: DataFrame) -> DataFrame:
     Each series holds one point per bucket of the name in the bands' range, so
     its length is bounded by the range, not by the number of sightings.
     """
-    long = bands.select(
-        "name", "bucket",
-        F.explode(F.array(
-            F.struct(F.lit("Mean").alias("stat"), F.col("avg_rssi").cast("double").alias("value")),
-            F.struct(F.lit("Max").alias("stat"), F.col("max_rssi").cast("double").alias("value")),
-            F.struct(F.lit("Min").alias("stat"), F.col("min_rssi").cast("double").alias("value")),
-        )).alias("s"))
-    return (long.groupBy("name", F.col("s.stat").alias("stat"))
-            .agg(F.array_sort(F.collect_list(F.struct("bucket", F.col("s.value").alias("value")))).alias("points"))
+    values = bands.select("name", "bucket",
+                          F.col("avg_rssi").cast("double").alias("Mean"),
+                          F.col("max_rssi").cast("double").alias("Max"),
+                          F.col("min_rssi").cast("double").alias("Min"))
+    long = values.unpivot(["name", "bucket"], ["Mean", "Max", "Min"], "stat", "value")
+    return (long.groupBy("name", "stat")
+            .agg(F.array_sort(F.collect_list(F.struct("bucket", "value"))).alias("points"))
             .select("name", "stat", F.concat("name", F.lit(" ("), "stat", F.lit(")")).alias("label"), "points"))
 
 
