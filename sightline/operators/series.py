@@ -92,6 +92,7 @@ def device_series(df: DataFrame, devices: Iterable[str], start: dt.datetime, end
         return requested.select("mac_hash", F.array().cast(f"array<{_POINT}>").alias("points"))
     rows = df.where(in_range("ts", start, end) & F.col("mac_hash").isin(wanted))
     series = _points(rows, newest_first=False).select("mac_hash", "points")
+    # The request holds one row per asked-for device, a list the caller passes in.
     return (F.broadcast(requested).join(series, "mac_hash", "left")
             .select("mac_hash", F.coalesce("points", F.array().cast(f"array<{_POINT}>")).alias("points")))
 
