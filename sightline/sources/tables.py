@@ -8,7 +8,10 @@ the table's columns, so a ``day`` partition column never leaks into results.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline import schema
 from sightline.functions.time import utc_day
@@ -24,9 +27,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_sightings(spark: SparkSession, path: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Scan a sightings table (flat or partitioned by ``day``)."""
-    return spark.read.parquet(path).select(*schema.SIGHTING_COLUMNS, *extra_columns)
+def read_sightings(spark: SparkSession, path: str, extra_columns: tuple[str, ...] = (),
+                   start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Scan a sightings table written by :func:`write_sightings`.
+
+    With ``start`` and ``end`` only the ``day`` partitions of that range are
+    listed and read (the planner cannot derive a ``day`` filter from one on
+    ``ts``); rows are still filtered on ``ts`` by the caller's range.
+    """
+    df = spark.read.parquet(path)
+    if start is not None or end is not None:
+        cond = F.lit(True)
+        if start is not None:
+            cond = cond & (F.col("day") >= F.lit(start.astimezone(dt.timezone.utc).date()))
+        if end is not None:
+            cond = cond & (F.col("day") <= F.lit(end.astimezone(dt.timezone.utc).date()))
+        df = df.where(cond)
+    return df.select(*schema.SIGHTING_COLUMNS, *extra_columns)
 
 
 def with_day(df: DataFrame, ts_col: str = "ts") -> DataFrame:

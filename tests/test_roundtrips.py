@@ -42,3 +42,20 @@ def test_reports_survive_repartitioning(spark, sf0001):
     from sightline.operators import reports as ops
     assert_same_rows(ops.interval_stats(df.repartition(13)), reports.interval_stats_job(spark, sf0001))
     assert_same_rows(ops.active_seconds(df.repartition(5, "name")), ops.active_seconds(df))
+
+
+def test_read_sightings_prunes_days(spark, sf0001, capsys):
+    import datetime as dt
+
+    from sightline.session import new_output_path
+    from sightline.sources.tables import read_sightings, write_sightings
+    path = new_output_path(spark, "test_prune")
+    write_sightings(read_table(spark, sf0001, "sightings"), path)
+    day = read_sightings(spark, path).agg(F.min("ts")).first()[0].replace(tzinfo=dt.timezone.utc)
+    start = day.replace(hour=0, minute=0, second=0, microsecond=0)
+    part = read_sightings(spark, path, start=start, end=start + dt.timedelta(hours=23))
+    capsys.readouterr()
+    part.explain()
+    assert "PartitionFilters: [isnotnull(day" in capsys.readouterr().out
+    assert part.count() == read_sightings(spark, path).where(
+        (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))).count()
