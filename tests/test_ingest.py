@@ -98,3 +98,18 @@ def test_ingest_job_rerun_adds_nothing(spark, sf0001):
     assert spark.read.parquet(paths["receipts"]).count() == receipts
     assert os.path.basename(paths["sightings"]) == "sightings"
     assert set(spark.read.parquet(paths["sightings"]).columns) == set(schema.SIGHTING_COLUMNS) | {"day"}
+
+
+def test_legacy_merge_rerun_adds_nothing(spark, sf0001):
+    from sightline.sources import legacy
+    from sightline.sources.tables import write_sightings
+
+    target = new_output_path(spark, "test_merge")
+    write_sightings(read_table(spark, sf0001, "sightings"), target)
+    dump = legacy.upgrade_sightings(read_table(spark, sf0001, "sightings_v1"))
+    legacy.merge_legacy(spark, target, dump, new_output_path(spark, "test_merge_stage"))
+    once = read_sightings(spark, target)
+    n = once.count()
+    assert n == once.select("id").distinct().count()
+    legacy.merge_legacy(spark, target, dump, new_output_path(spark, "test_merge_stage"))
+    assert read_sightings(spark, target).count() == n
