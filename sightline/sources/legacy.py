@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sightline import schema
 from sightline.functions.time import utc_day
-from sightline.sources.tables import write_sightings
+from sightline.sources.tables import read_sightings, write_sightings
 
 
 def upgrade_sightings(old: DataFrame, cluster_by_day: bool = False) -> DataFrame:
@@ -55,5 +55,4 @@ def merge_legacy(spark: SparkSession, target_path: str, legacy: DataFrame, stagi
     except AnalysisException:
         pass
     write_sightings(legacy, staging_path)
-    staged = spark.read.parquet(staging_path).select(*schema.SIGHTING_COLUMNS)
-    write_sightings(staged, target_path, mode="append")
+    write_sightings(read_sightings(spark, staging_path), target_path, mode="append")

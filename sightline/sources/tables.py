@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from sightline import schema
 from sightline.functions.time import utc_day
@@ -31,11 +32,15 @@ def read_sightings(spark: SparkSession, path: str, extra_columns: tuple[str, ...
                    start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """Scan a sightings table written by :func:`write_sightings`.
 
-    With ``start`` and ``end`` only the ``day`` partitions of that range are
-    listed and read (the planner cannot derive a ``day`` filter from one on
-    ``ts``); rows are still filtered on ``ts`` by the caller's range.
+    The schema is declared (extra columns are text), so a table with no rows
+    yet reads as empty. With ``start`` and ``end`` only the ``day``
+    partitions of that range are listed and read (the planner cannot derive
+    a ``day`` filter from one on ``ts``); rows are still filtered on ``ts``
+    by the caller's range.
     """
-    df = spark.read.parquet(path)
+    declared = StructType(schema.SIGHTINGS.fields + [StructField(c, StringType()) for c in extra_columns]
+                          + [StructField("day", DateType())])
+    df = spark.read.schema(declared).parquet(path)
     if start is not None or end is not None:
         cond = F.lit(True)
         if start is not None:
