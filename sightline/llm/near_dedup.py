@@ -5,8 +5,9 @@ one class from the start. The minima of many universal hash functions over a set
 form its signature; signatures are cut into bands, and classes that agree on a
 whole band are compared: first by signature, then on the full sets. Within a band's
 bucket everybody is compared with one member instead of with each other. Members
-that this leaves in different components are then compared across components, so
-no link is lost, and a large group of copies never makes all its pairs.
+that this leaves in different components are then compared across components, by
+signature and in blocks, so no link is lost, and a large group of copies never
+makes all its pairs.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: A pair at the threshold misses every band once in 200,000 times.
 BANDS, BAND_ROWS = 32, 4
-#: Signatures that agree in a smaller part are not compared in full: at the threshold, once in 10^9 times.
-LEAST_AGREEMENT = 0.5
+#: Signatures that agree in a smaller part are not compared in full: at the threshold, once in 10^7 times.
+LEAST_AGREEMENT = 0.55
+#: Members of a bucket that one task compares across components, about.
+BLOCK = 1024
 
 _RANDOM = np.random.default_rng(75)
 _FACTORS = _RANDOM.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,6 +101,22 @@ def _similar(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In each block, the pairs from different components whose signatures agree in enough places."""
+    for batch in batches:
+        members, ends = batch["members"].flatten(), np.cumsum([len(m) for m in batch["members"]])
+        docs, components = members.field("doc").to_numpy(), members.field("component").to_numpy()
+        rows = np.frombuffer(b"".join(members.field("signature").to_pylist()), "<u4").reshape(len(docs), -1)
+        found = []
+        for start, end in zip(np.concatenate(([0], ends[:-1])), ends):
+            for i in range(start, end - 1):
+                apart = i + 1 + np.flatnonzero(components[i + 1:end] != components[i])
+                near = apart[(rows[apart] == rows[i]).mean(axis=1) >= LEAST_AGREEMENT]
+                found += [(min(docs[i], d), max(docs[i], d)) for d in docs[near]]
+        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()),
+                                          "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def _confirmed(pairs: DataFrame, values: DataFrame, column: str, test: Column) -> DataFrame:
     """The pairs (a, b) whose values pass ``test`` on columns ``first`` and ``second``."""
     one = values.select(F.col("doc").alias("a"), F.col(column).alias("first"))
@@ -140,13 +159,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(stars)
     placed = members.join(groups, F.col("doc") == F.col("node"), "left").select(
         "band", "key", "doc", F.coalesce("component", "doc").alias("component"))
-    split = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low != high").select("band", "key"))
-    split = stage(placed.join(split, ["band", "key"]), "near_split")
-    left, right = (split.select("band", "key", F.col("doc").alias(d), F.col("component").alias(c))
-                   for d, c in (("a", "ca"), ("b", "cb")))
-    across = left.join(right, ["band", "key"]).filter("ca < cb").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    # With two members, the only pair has been compared.
+    split = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.count(F.lit(1)).alias("n"))
+             .filter("low != high and n > 2").select("band", "key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    own, other = F.pmod(F.xxhash64("doc"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = (placed.join(split, ["band", "key"]).join(classes.select("doc", "signature"), "doc")
+              .select("band", "key", "doc", "component", "signature", own.alias("own"), other.alias("other"))
+              .groupBy("band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+              .agg(F.collect_list(F.struct("doc", "component", "signature")).alias("members")))
+    across = stage(blocks.select("members").mapInArrow(_across, "a long, b long").distinct(), "near_across")
     links = stage(stars.unionByName(confirmed(across)), "near_links")
     groups = connected_components(links)
 
