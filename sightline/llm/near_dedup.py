@@ -5,9 +5,10 @@ one class from the start. The minima of many universal hash functions over a set
 form its signature; signatures are cut into bands, and classes that agree on a
 whole band are compared: first by signature, then on the full sets. Within a band's
 bucket everybody is compared with one member instead of with each other. Members
-that this leaves in different components are then compared across components, by
-signature and in blocks, so no link is lost, and a large group of copies never
-makes all its pairs.
+that this leaves in different components are then compared across components in
+blocks, first by signature, then, where those nearly agree, on the full sets. One link
+joins two components, so no more is returned: no connection is lost, and a large group
+never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BANDS, BAND_ROWS = 32, 4
 LEAST_AGREEMENT = 0.55
 #: Members of a bucket that one task compares across components, about.
 BLOCK = 1024
+#: Of those that resemble each other, members whose full sets one task compares, about.
+SET_BLOCK = 256
 
 _RANDOM = np.random.default_rng(75)
 _FACTORS = _RANDOM.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,20 +104,63 @@ def _similar(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In each block, the pairs from different components whose signatures agree in enough places."""
+class _Joined:
+    """Which of a task's items are joined, directly or through others."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def top(self, item: int) -> int:
+        while (above := self.above.get(item, item)) != item:
+            self.above[item] = self.above.get(above, above)
+            item = above
+        return item
+
+    def join(self, a: int, b: int) -> bool:
+        """Join two items; whether they were apart."""
+        a, b = self.top(a), self.top(b)
+        self.above[max(a, b)] = min(a, b)
+        return a != b
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({k: pa.array([pair[i] for pair in found], pa.int64()) for i, k in enumerate("ab")})
+
+
+def _resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the members of each block whose signatures nearly agree though their components differ."""
     for batch in batches:
         members, ends = batch["members"].flatten(), np.cumsum([len(m) for m in batch["members"]])
-        docs, components = members.field("doc").to_numpy(), members.field("component").to_numpy()
+        docs, components = members.field("doc").to_pylist(), members.field("component").to_numpy()
         rows = np.frombuffer(b"".join(members.field("signature").to_pylist()), "<u4").reshape(len(docs), -1)
-        found = []
+        found, joined = [], _Joined()
         for start, end in zip(np.concatenate(([0], ends[:-1])), ends):
             for i in range(start, end - 1):
                 apart = i + 1 + np.flatnonzero(components[i + 1:end] != components[i])
                 near = apart[(rows[apart] == rows[i]).mean(axis=1) >= LEAST_AGREEMENT]
-                found += [(min(docs[i], d), max(docs[i], d)) for d in docs[near]]
-        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()),
-                                          "b": pa.array([b for _, b in found], pa.int64())})
+                found += [(docs[i], docs[j]) for j in near if joined.join(docs[i], docs[j])]
+        yield _pairs(found)
+
+
+def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In each block, compare full sets across components; yield links until the linked ones are joined."""
+    for batch in batches:
+        found = []
+        for i, j, members in zip(*(batch[c].to_pylist() for c in ("i", "j", "members"))):
+            sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
+            sizes = np.array([len(s) for s in sets])
+            kinds, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+            starts, joined = np.cumsum(sizes) - sizes, _Joined()
+            components, side = np.array([m["component"] for m in members]), np.array([m["own"] for m in members])
+            for a in np.flatnonzero(side == i):
+                held = np.zeros(len(kinds), dtype=bool)
+                held[numbers[starts[a]:starts[a] + sizes[a]]] = True
+                shared = np.add.reduceat(held[numbers], starts, dtype=np.int64)
+                near = 100 * shared >= SIMILARITY * (sizes[a] + sizes - shared)
+                for b in np.flatnonzero(near & (side == j) & (components != components[a])):
+                    if joined.join(int(components[a]), int(components[b])):
+                        found.append((members[a]["doc"], members[b]["doc"]))
+        yield _pairs(found)
 
 
 def _confirmed(pairs: DataFrame, values: DataFrame, column: str, test: Column) -> DataFrame:
@@ -151,11 +197,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stage(texts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("doc"), "words")
                  .mapInArrow(_shingle_sets, "doc long, shingles binary"), "near_sets")
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        likely = _confirmed(candidates, classes, "signature", _agree("first", "second"))
-        return _confirmed(likely, sets, "shingles", _similar("first", "second"))
-
-    stars = stage(confirmed(pairs), "near_links")
+    likely = _confirmed(pairs, classes, "signature", _agree("first", "second"))
+    stars = stage(_confirmed(likely, sets, "shingles", _similar("first", "second")), "near_links")
     groups = connected_components(stars)
     placed = members.join(groups, F.col("doc") == F.col("node"), "left").select(
         "band", "key", "doc", F.coalesce("component", "doc").alias("component"))
@@ -168,8 +211,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select("band", "key", "doc", "component", "signature", own.alias("own"), other.alias("other"))
               .groupBy("band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
               .agg(F.collect_list(F.struct("doc", "component", "signature")).alias("members")))
-    across = stage(blocks.select("members").mapInArrow(_across, "a long, b long").distinct(), "near_across")
-    links = stage(stars.unionByName(confirmed(across)), "near_links")
+    clouds = connected_components(blocks.select("members").mapInArrow(_resembling, "a long, b long"))
+    clouds = clouds.select(F.col("node").alias("doc"), F.col("component").alias("cloud"))
+    sizes = clouds.groupBy("cloud").agg(F.ceil(F.count(F.lit(1)) / SET_BLOCK).alias("blocks"))
+    bridges = (clouds.join(sizes, "cloud").join(sets, "doc").join(groups, F.col("doc") == F.col("node"), "left")
+               .select("cloud", "doc", F.coalesce("component", "doc").alias("component"), "shingles",
+                       own.alias("own"), other.alias("other"))
+               .groupBy("cloud", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+               .agg(F.collect_list(F.struct("doc", "component", "own", "shingles")).alias("members"))
+               .select("i", "j", "members").mapInArrow(_bridges, "a long, b long"))
+    links = stage(stars.unionByName(bridges), "near_links")
     groups = connected_components(links)
 
     reached = classes.join(groups, F.col("doc") == F.col("node"), "left").select(

@@ -218,8 +218,10 @@ def read_captures(wanted: DataFrame, folder: str, index: DataFrame) -> DataFrame
                 found = (archive.read(c) for c in captures[k:k + 500])
                 yield pa.RecordBatch.from_pylist([r for r in found if r], schema)
 
+    # Short rows stand for whole records, so their number of tasks is set instead of left to their size.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (wanted.select(_captures("url", F.col("page_id").cast("long")).alias("capture"))
-            .repartitionByRange("capture").sortWithinPartitions("capture").mapInArrow(read, _RECORDS))
+            .repartitionByRange(tasks, "capture").sortWithinPartitions("capture").mapInArrow(read, _RECORDS))
 
 
 def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
