@@ -7,7 +7,8 @@ found without comparing documents, and without shuffling all of them:
    form stretches, each marked by that hash. Equal windows have equal marks. A first pass
    sets the cells of a fixed-size filter that at least two stretches hit.
 2. A second pass returns only the stretches whose mark may repeat. Equal stretches are
-   counted whole; only where stretches with one mark differ are single windows counted.
+   counted whole.
+3. Where stretches with one mark differ, a third pass counts their single windows.
 
 Everything is counted before it is brought together, so a passage in a third of all
 documents makes no large group.
@@ -55,19 +56,18 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"cell": cells.astype(np.int64), "n": n.astype(np.int64)})
 
 
-def _shared_marks(words: DataFrame) -> np.ndarray:
-    """The filter as 64-bit words, with a bit where at least two stretches hit the cell."""
-    hit = words.mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1")
-    found = (hit.groupBy(F.shiftright("cell", 6).alias("word"))
+def _filter(cells: DataFrame) -> np.ndarray:
+    """A filter as 64-bit words, with a bit for each ``cell``."""
+    found = (cells.groupBy(F.shiftright("cell", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits")).toArrow())
     bitmap = np.zeros(FILTER_CELLS // 64, dtype=np.int64)
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
     return bitmap
 
 
-def _suspects(words: DataFrame) -> DataFrame:
-    """Stretches whose mark may repeat, with a key for their whole text and the hashes of their windows."""
-    shared = words.sparkSession.sparkContext.broadcast(_shared_marks(words))
+def _marked(words: DataFrame, bitmap: np.ndarray, with_windows: bool) -> DataFrame:
+    """Stretches whose mark is in the filter, with a key for their whole text and perhaps their windows' hashes."""
+    shared = words.sparkSession.sparkContext.broadcast(bitmap)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,35 +79,38 @@ def _suspects(words: DataFrame) -> DataFrame:
                 keep = np.flatnonzero((shared.value[cell >> 6] >> (cell & 63)) & 1)
                 last = first[keep] + size[keep] - 1
                 key = mixed(windows[first[keep]] * np.uint64(3) + mixed(windows[last] + size[keep].astype(np.uint64)))
-                inside = np.repeat(first[keep] - (np.cumsum(size[keep]) - size[keep]), size[keep])
-                hashes = windows[inside + np.arange(len(inside))].view(np.int64)
-                ends = np.concatenate(([0], np.cumsum(size[keep]))).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids.take(pa.array(a + text[keep])), "start": start[keep], "size": size[keep],
-                    "mark": mark[keep].view(np.int64), "key": key.view(np.int64),
-                    "windows": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))})
+                columns = {"doc_id": ids.take(pa.array(a + text[keep])), "start": start[keep], "size": size[keep],
+                           "mark": mark[keep].view(np.int64), "key": key.view(np.int64)}
+                if with_windows:
+                    ends = np.concatenate(([0], np.cumsum(size[keep])))
+                    inside = np.arange(ends[-1]) + np.repeat(first[keep] - ends[:-1], size[keep])
+                    columns["windows"] = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                                                  pa.array(windows[inside].view(np.int64)))
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return words.mapInArrow(found, "doc_id long, start long, size long, mark long, key long, windows array<long>")
+    columns = "doc_id long, start long, size long, mark long, key long" + ", windows array<long>" * with_windows
+    return words.mapInArrow(found, columns)
 
 
 def repeated_spans(words: DataFrame) -> DataFrame:
     """Spans of words covered by repeated windows: ``doc_id`` and ``spans``, an array of start and end."""
-    suspects = stage(_suspects(words), "passage_stretches")
-    # Of equal stretches one stands for all when single windows are counted.
+    hit = words.mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1")
+    suspects = stage(_marked(words, _filter(hit), False), "passage_stretches")
     kinds = stage(suspects.groupBy("mark", "key").agg(F.count(F.lit(1)).alias("n")), "passage_kinds")
+    whole = suspects.join(kinds.filter("n > 1"), ["mark", "key"], "left_semi").select("doc_id", "start", "size")
+
     varied = kinds.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("mark")
-    whole = suspects.join(kinds.filter("n > 1").select("mark", "key"), ["mark", "key"], "left_semi")
-    single = kinds.join(varied, "mark").select("mark", "key", "n")
-    kind_windows = (suspects.join(single, ["mark", "key"]).groupBy("mark", "key")
-                    .agg(F.first("windows").alias("windows")).select(F.explode("windows").alias("window")))
-    repeated = kind_windows.groupBy("window").count().filter("count > 1").select("window")
-    part = (suspects.join(single.filter("n = 1"), ["mark", "key"])
-            .select("doc_id", "start", F.posexplode("windows").alias("i", "window"))
+    cells = varied.select(F.col("mark").bitwiseAND(F.lit(FILTER_CELLS - 1)).alias("cell"))
+    single = stage(_marked(words, _filter(cells), True).join(kinds.join(varied, "mark", "left_semi"), ["mark", "key"]),
+                   "passage_windows")
+    # Of equal stretches one stands for all when single windows are counted.
+    repeated = (single.groupBy("mark", "key").agg(F.first("windows").alias("windows"))
+                .select(F.explode("windows").alias("window")).groupBy("window").count().filter("count > 1"))
+    part = (single.filter("n = 1").select("doc_id", "start", F.posexplode("windows").alias("i", "window"))
             .join(repeated, "window", "left_semi")
             .select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("size")))
     span = F.struct("start", (F.col("start") + F.col("size") + WINDOW - 1).alias("end"))
-    return (whole.select("doc_id", "start", "size").unionByName(part)
-            .groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+    return stage(whole.unionByName(part).groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "passage_spans")
 
 
 @F.arrow_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()),
