@@ -37,19 +37,19 @@ def interval_stats(df: DataFrame, width_seconds: int = 5) -> DataFrame:
 
 
 def signal_bands(df: DataFrame, start: dt.datetime, end: dt.datetime,
-                 terms: Iterable[str] = (), width_seconds: int = 5) -> DataFrame:
-    """Five-second min, max and mean signal per name in a range.
+                 terms: Iterable[str] = (), width_seconds: int = 5, ordered: bool = True) -> DataFrame:
+    """Five-second min, max and mean signal per name in a range, by name and time if ``ordered``.
 
     The name search runs before names are normalized, so searching for
     ``Others`` never matches unnamed rows. Environment plays no part.
     """
-    return (df.where(in_range("ts", start, end) & name_matches("name", list(terms)))
-            .select(normalized_name("name").alias("name"),
-                    bucket_start("ts", width_seconds).alias("bucket"), "rssi")
-            .groupBy("name", "bucket")
-            .agg(F.min("rssi").alias("min_rssi"), F.max("rssi").alias("max_rssi"),
-                 F.avg("rssi").alias("avg_rssi"))
-            .orderBy("name", "bucket"))
+    bands = (df.where(in_range("ts", start, end) & name_matches("name", list(terms)))
+             .select(normalized_name("name").alias("name"),
+                     bucket_start("ts", width_seconds).alias("bucket"), "rssi")
+             .groupBy("name", "bucket")
+             .agg(F.min("rssi").alias("min_rssi"), F.max("rssi").alias("max_rssi"),
+                  F.avg("rssi").alias("avg_rssi")))
+    return bands.orderBy("name", "bucket") if ordered else bands
 
 
 def band_series(bands: DataFrame) -> DataFrame:
@@ -110,16 +110,9 @@ def active_seconds(df: DataFrame) -> DataFrame:
             .agg(F.count_distinct("second").alias("active_seconds")))
 
 
-def matching_names(presence: DataFrame, max_names: int = 10_000) -> list[str]:
-    """The distinct names of a presence table, sorted, for use as pivot columns.
-
-    This is the pivot's value list; it is bounded by the number of names
-    that match the search term, and an error is raised above ``max_names``.
-    """
-    names = presence.select("name").distinct().orderBy("name").limit(max_names + 1).collect()
-    if len(names) > max_names:
-        raise ValueError(f"more than {max_names} matching names; use presence_seconds in long form")
-    return [r["name"] for r in names]
+def matching_names(presence: DataFrame) -> list[str]:
+    """The distinct names of a presence table, sorted: the columns of its wide form."""
+    return [r["name"] for r in presence.select("name").distinct().orderBy("name").collect()]
 
 
 def _presence_wide(df: DataFrame, term: str, names: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
@@ -140,27 +133,20 @@ def _presence_wide(df: DataFrame, term: str, names: Sequence[str] | None) -> tup
     return wide, names
 
 
-def minute_presence_table(df: DataFrame, term: str = "apple", shift_hours: float = 2,
-                          names: Sequence[str] | None = None) -> DataFrame:
+def minute_presence_table(df: DataFrame, term: str = "apple", shift_hours: float = 2) -> DataFrame:
     """The cells of the zero-filled minute-by-name presence table, in local time.
 
     One row per (minute with a matching name, matching name): seconds seen, 0
     when absent, and the minute's active seconds. The minute is shifted by a
     fixed ``shift_hours`` (no daylight-saving logic).
     """
-    wide, names = _presence_wide(df, term, names)
-    if not names:
-        return (wide.select(plus_seconds("minute", shift_hours * 3600).alias("local_minute"),
-                            F.lit(None).cast("string").alias("name"), F.lit(0).cast("long").alias("seconds"),
-                            F.col("active_seconds").cast("long").alias("active_seconds"))
-                .where(F.lit(False)))
-    cells = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"c{i}").alias("seconds"))
-                      for i, n in enumerate(names)])
-    return (wide.select(plus_seconds("minute", shift_hours * 3600).alias("local_minute"),
-                        F.col("active_seconds").cast("long").alias("active_seconds"),
-                        F.explode(cells).alias("cell"))
-            .select("local_minute", F.col("cell.name").alias("name"), F.col("cell.seconds").alias("seconds"),
-                    "active_seconds")
+    presence = presence_seconds(df, term)
+    minutes = presence.select("minute").distinct().join(active_seconds(df), "minute")
+    cells = minutes.crossJoin(presence.select("name").distinct())  # the table has every combination
+    return (cells.join(presence, ["minute", "name"], "left")
+            .select(plus_seconds("minute", shift_hours * 3600).alias("local_minute"), "name",
+                    F.coalesce("seconds", F.lit(0)).cast("long").alias("seconds"),
+                    F.col("active_seconds").cast("long").alias("active_seconds"))
             .orderBy("local_minute", "name"))
 
 

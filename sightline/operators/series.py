@@ -110,10 +110,15 @@ def recent_device_series(df: DataFrame, start: dt.datetime, end: dt.datetime, de
     cond = in_range("ts", start, end)
     if wanted:
         cond = cond & F.col("mac_hash").isin(wanted)
-    series = _points(df.where(cond), newest_first=True)
-    points = F.col("points")
+    rows = df.where(cond)
     if only_weak:
-        points = F.when(F.col("max_rssi") > F.lit(ceiling), F.array().cast(f"array<{_POINT}>")).otherwise(points)
+        seen = rows.groupBy("mac_hash").agg(F.max("ts").alias("last_seen"), F.max("rssi").alias("max_rssi"))
+        strong = seen.where(F.col("max_rssi") > F.lit(ceiling)).select("mac_hash")
+        shown = _points(rows.join(strong, "mac_hash", "left_anti"), newest_first=True).select("mac_hash", "points")
+        series = seen.join(shown, "mac_hash", "left")
+    else:
+        series = _points(rows, newest_first=True)
+    points = F.coalesce("points", F.array().cast(f"array<{_POINT}>"))
     order = (F.array_position(F.array(*[F.lit(w) for w in wanted]), F.col("mac_hash")) if wanted
              else F.desc("last_seen"))
     return series.select("mac_hash", "last_seen", points.alias("points")).orderBy(order)

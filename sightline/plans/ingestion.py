@@ -76,4 +76,4 @@ def export_sightings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     path = new_output_path(spark, "export_sightings")
     export.export_sightings(read_table(spark, tables_dir, "sightings"), path)
-    return spark.read.option("header", True).csv(path)
+    return export.read_export(spark, path)

@@ -27,7 +27,8 @@ def signal_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def band_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The signal bands as Mean, Max and Min chart series per name."""
-    return reports.band_series(signal_bands_job(spark, tables_dir))
+    return reports.band_series(reports.signal_bands(_sightings(spark, tables_dir), d.REPORT_START, d.REPORT_END,
+                                                    d.SEARCH_TERMS, ordered=False))
 
 
 def near_minute_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Export headers in column order; the labels are German, as users of the sheet expect.
 EXPORT_HEADERS = ("MAC", "RSSI", "Name", "Distanz", "Service UUID", "Herstellerdaten", "Zeitstempel")
 
+#: Text is kept as stored; a quote inside a field is doubled, as spreadsheets expect.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def export_frame(df: DataFrame) -> DataFrame:
     """All rows as seven labelled columns; time cut to seconds (UTC text)."""
     cols = [F.col("mac"), F.col("rssi"), F.col("name"), F.col("distance"), F.col("service_uuid"),
-            F.col("manufacturer_data"), F.date_format("ts", "yyyy-MM-dd HH:mm:ss")]
+            F.col("manufacturer_data"), F.date_format(F.to_utc_timestamp("ts", F.current_timezone()), "yyyy-MM-dd HH:mm:ss")]
     return df.select(*[c.alias(h) for c, h in zip(cols, EXPORT_HEADERS)])
 
 
 def export_sightings(df: DataFrame, path: str) -> None:
     """Write the export as CSV files with a header line, one per task."""
-    export_frame(df).write.mode("errorifexists").option("header", True).csv(path)
+    export_frame(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export back, all columns as text."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)

@@ -29,6 +29,8 @@ MAX_ELEMENTS = 65536
 
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def _member(el: Column, key: str) -> Column:
     return F.variant_get(el, f"$.{key}", "variant")
@@ -43,7 +45,9 @@ def _text(v: Column) -> Column:
 
 
 def _rssi(el: Column) -> Column:
-    return F.try_variant_get(el, "$.rssi", "double").try_cast("int")
+    # A cast alone would also take a type suffix, as in "-40d".
+    is_number = F.try_variant_get(el, "$.rssi", "string").rlike(_NUMBER_TEXT)
+    return F.when(is_number, F.try_variant_get(el, "$.rssi", "double").try_cast("int"))
 
 
 def _required(reason: Column, el: Column, key: str, kind_ok: Column | None) -> Column:
@@ -114,7 +118,11 @@ def parse_uploads(envelopes: DataFrame, cluster_by_day: bool = False) -> DataFra
     else:
         distinct = envelopes.dropDuplicates(["payload_id"])
         carry = ()
-    parsed = distinct.withColumn("_v", F.try_parse_json("body"))
+    # In a repeated key the last value counts. Text after the document makes the list below invalid or longer.
+    envelopes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    documents = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    parsed = (distinct.withColumn("_documents", documents)
+              .withColumn("_v", F.when(F.size("_documents") == 1, F.col("_documents")[0])))
     parsed = (parsed.withColumn("_devices", F.variant_get("_v", "$.devices", "variant"))
               .withColumn("_arr", F.try_variant_get("_v", "$.devices", "array<variant>")))
     upload_reason = (F.when(F.col("_v").isNull(), F.lit("body is not valid JSON"))

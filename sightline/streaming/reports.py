@@ -3,13 +3,13 @@
 Each report is a windowed aggregation over event time ``ts`` with a
 watermark, run in append mode: a group is emitted once, when the watermark
 passes the end of its window, and its state is then dropped. The watermark
-is declared on the raw stream, before any filter, so every arriving row
-advances event time.
+is declared on the raw stream, and filters are kept above it, so every arriving
+row advances event time, also one that the report leaves out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.device import normalized_name
@@ -21,9 +21,18 @@ def _watermarked(stream: DataFrame, lateness: str) -> DataFrame:
     return stream.withWatermark("ts", lateness)
 
 
+def _seen(condition: Column) -> Column:
+    """``condition`` as a filter that stays above the watermark.
+
+    A filter that doesn't read the event time is moved below it, and the rows it
+    drops would no longer advance event time.
+    """
+    return F.when(F.col("ts").isNotNull(), condition)
+
+
 def interval_stats_stream(stream: DataFrame, width_seconds: int = 5, lateness: str = LATENESS) -> DataFrame:
     """Five-second signal statistics per name and environment, final buckets only."""
-    return (_watermarked(stream, lateness).where(F.col("environment").isNotNull())
+    return (_watermarked(stream, lateness).where(_seen(F.col("environment").isNotNull()))
             .groupBy(F.window("ts", f"{width_seconds} seconds").alias("w"),
                      normalized_name("name").alias("name"), "environment")
             .agg(F.avg("rssi").alias("avg_rssi"), F.min("rssi").alias("min_rssi"),
@@ -34,7 +43,7 @@ def interval_stats_stream(stream: DataFrame, width_seconds: int = 5, lateness: s
 
 def near_minute_summary_stream(stream: DataFrame, above: int = -30, lateness: str = LATENESS) -> DataFrame:
     """Per-minute count and peak of devices stronger than ``above``, final minutes only."""
-    return (_watermarked(stream, lateness).where(F.col("rssi") > F.lit(above))
+    return (_watermarked(stream, lateness).where(_seen(F.col("rssi") > F.lit(above)))
             .groupBy(F.window("ts", "1 minute").alias("w"), "mac_hash", "name", "environment")
             .agg(F.count(F.lit(1)).alias("count"), F.max("rssi").alias("max_rssi"))
             .select(F.col("w.start").alias("minute"), "mac_hash", "name", "environment", "count", "max_rssi"))
@@ -66,7 +75,7 @@ def approx_active_seconds_stream(stream: DataFrame, lateness: str = LATENESS, rs
 def presence_sessions_stream(stream: DataFrame, threshold: int = -80, hold_seconds: int = 5,
                              lateness: str = LATENESS) -> DataFrame:
     """Presence sessions per sensor, each emitted once when it has closed."""
-    return (_watermarked(stream, lateness).where(F.col("rssi") >= F.lit(threshold))
+    return (_watermarked(stream, lateness).where(_seen(F.col("rssi") >= F.lit(threshold)))
             .groupBy("sensor_id", F.session_window("ts", f"{hold_seconds} seconds").alias("s"))
             .agg(F.count(F.lit(1)).alias("count"))
             .select("sensor_id", F.col("s.start").alias("start_ts"), F.col("s.end").alias("end_ts"), "count"))

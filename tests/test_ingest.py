@@ -113,3 +113,13 @@ def test_legacy_merge_rerun_adds_nothing(spark, sf0001):
     assert n == once.select("id").distinct().count()
     legacy.merge_legacy(spark, target, dump, new_output_path(spark, "test_merge_stage"))
     assert read_sightings(spark, target).count() == n
+
+
+def test_malformed_bodies_and_numbers(spark):
+    """Bodies made up for the test: text after the document, a repeated key, a number with a type suffix."""
+    element = '{"mac_hash":"a","rssi":%s,"name":"n","distance":1.0}'
+    bodies = ['{"devices":[%s]} x' % (element % "-40"), '{"devices":[%s]}' % (element % '-50,"rssi":-40'),
+              '{"devices":[%s]}' % (element % '"-40d"'), '{"devices":[%s]}' % (element % '"-40"')]
+    parsed = ingest.parse_uploads(envelopes(spark, bodies))
+    assert {r["payload_id"] for r in ingest.upload_rejects(parsed).collect()} == {1, 3}
+    assert sorted((r["id"] // 65536, r["rssi"]) for r in ingest.stored_sightings(parsed).collect()) == [(2, -40), (4, -40)]

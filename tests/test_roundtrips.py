@@ -6,8 +6,9 @@ from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from sightline.plans import ingestion, reports
+from sightline.session import new_output_path
 from sightline.sources import ingest, payloads
-from sightline.sources.export import EXPORT_HEADERS
+from sightline.sources.export import EXPORT_HEADERS, export_sightings, read_export
 from sightline.sources.tables import read_table
 
 
@@ -23,6 +24,22 @@ def test_export_round_trip(spark, sf0001):
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
+def test_export_keeps_names_exactly(spark):
+    """Names made up for the test."""
+    names = [" padded ", 'a "quoted", one', "two\nlines"]
+    rows = [("m", -40, n, 1.5, "", "", i) for i, n in enumerate(names)]
+    table = spark.createDataFrame(rows, "mac string, rssi int, name string, distance double, service_uuid string, "
+                                        "manufacturer_data string, s long").withColumn("ts", F.timestamp_seconds("s"))
+    path = new_output_path(spark, "export_names")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        export_sightings(table, path)
+        back = {(r["Name"], r["Distanz"], r["Zeitstempel"]) for r in read_export(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert back == {(n, "1.5", f"1970-01-01 00:00:0{i}") for i, n in enumerate(names)}
+
+
 def test_encoded_payloads_ingest_back(spark, sf0001):
     old = read_table(spark, sf0001, "sightings_v1")
     docs = payloads.encode_scan_payloads(payloads.legacy_scans(old), "salt", threshold=-150)
