@@ -138,7 +138,7 @@ def test_language_held_out_accuracy(spark, none):
 
 def test_personal_data(spark):
     """All people, addresses and numbers here are made up for the test."""
-    texts = [f"Dear{i} Marisol writes from mari@example.com often" for i in range(4)]
+    texts = [f"to{i} Marisol writes from mari@example.com often" for i in range(4)]
     texts += ["é 4111 1111 1111 1111 07, call +1 (555) 010-9999 or 10.0.0.255.7 not 1.2.3.400", None, "a" * 30000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r for r in privacy.find_personal_data(docs).collect()}
@@ -147,7 +147,7 @@ def test_personal_data(spark):
     assert marked(4, "found") == [("phone", "+1 (555) 010-9999"), ("ip", "10.0.0.255")]
     assert not found[5]["found"] and not found[6]["found"]
     clean = {r["doc_id"]: r["text"] for r in privacy.redact(docs).collect()}
-    assert clean[0] == "Dear0 [term] writes from [email] often"
+    assert clean[0] == "to0 [term] writes from [email] often"
 
 
 def test_near_vectors(spark):
