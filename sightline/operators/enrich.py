@@ -9,17 +9,13 @@ shuffle join and spread over partitions by row id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.device import (
     UNKNOWN_VENDOR, path_loss_distance, pseudonymized_key, vendor_prefix,
 )
 from sightline.functions.time import utc_day
-from sightline.session import sized_broadcast
-
-#: Largest environment lookup (rule days) that is broadcast.
-RULE_DAYS_BROADCAST_LIMIT = 500_000
 
 
 def backfill_mac_hashes(df: DataFrame, salt: str) -> DataFrame:
@@ -54,7 +50,7 @@ def backfill_device_names(df: DataFrame, names: DataFrame) -> DataFrame:
         F.lit(False).alias("_nb_blank"), F.col("mac").alias("_nb_key"), F.col("name").alias("_nb_name"))
     flag, key = _spread_key(F.col("mac") == "", F.col("mac"), F.col("id"))
     joined = (df.withColumn("_nb_blank", flag).withColumn("_nb_key", key)
-              .join(sized_broadcast(lookup), ["_nb_blank", "_nb_key"], "left"))
+              .join(lookup, ["_nb_blank", "_nb_key"], "left"))
     new_name = F.when(F.col("mac") == "", F.coalesce(blank_name, F.col("name"))) \
         .otherwise(F.coalesce(F.col("_nb_name"), F.col("name")))
     return joined.withColumn("name", new_name).select(*df.columns)
@@ -65,13 +61,19 @@ def environment_lookup(rules: DataFrame) -> DataFrame:
 
     A rule whose start is after its end covers nothing and is dropped. The
     lookup has one row per calendar day any rule touches, so it grows with
-    the rules' span, not with the sightings.
+    the rules' span, not with the sightings. On a day that lies wholly inside
+    a rule, older rules can't win and are left out, so many long rules leave
+    few for each day.
     """
     valid = rules.where(F.col("start_ts") <= F.col("end_ts"))
     per_day = valid.select(
-        F.explode(F.sequence(utc_day("start_ts"), utc_day("end_ts"))).alias("_env_day"),
-        F.struct((-F.col("seq")).alias("rank"), "start_ts", "end_ts", "environment").alias("rule"))
-    return per_day.groupBy("_env_day").agg(F.sort_array(F.collect_list("rule")).alias("_env_rules"))
+        "seq", "start_ts", "end_ts", "environment",
+        F.explode(F.sequence(utc_day("start_ts"), utc_day("end_ts"))).alias("_env_day"))
+    inside = (utc_day("start_ts") < F.col("_env_day")) & (F.col("_env_day") < utc_day("end_ts"))
+    newest = F.max(F.when(inside, F.col("seq"))).over(Window.partitionBy("_env_day"))
+    able = per_day.withColumn("_newest", newest).where(F.col("_newest").isNull() | (F.col("seq") >= F.col("_newest")))
+    able = able.select("_env_day", F.struct((-F.col("seq")).alias("rank"), "start_ts", "end_ts", "environment").alias("rule"))
+    return able.groupBy("_env_day").agg(F.sort_array(F.collect_list("rule")).alias("_env_rules"))
 
 
 def backfill_environments(df: DataFrame, rules: DataFrame) -> DataFrame:
@@ -82,8 +84,7 @@ def backfill_environments(df: DataFrame, rules: DataFrame) -> DataFrame:
     of that day, and the first covering one in ``seq`` order wins, so
     overlapping rules never duplicate a row.
     """
-    lookup = sized_broadcast(environment_lookup(rules), RULE_DAYS_BROADCAST_LIMIT)
-    joined = df.withColumn("_env_day", utc_day("ts")).join(lookup, "_env_day", "left")
+    joined = df.withColumn("_env_day", utc_day("ts")).join(environment_lookup(rules), "_env_day", "left")
     covering = F.filter(F.col("_env_rules"),
                         lambda r: (r["start_ts"] <= F.col("ts")) & (F.col("ts") <= r["end_ts"]))
     winner = F.get(covering, 0)
@@ -108,7 +109,7 @@ def attach_vendor(df: DataFrame, registry: DataFrame) -> DataFrame:
     prefix = vendor_prefix("mac")
     flag, key = _spread_key(prefix.isNull(), prefix, F.col("id"))
     joined = (df.withColumn("_v_blank", flag).withColumn("_v_key", key)
-              .join(sized_broadcast(lookup), ["_v_blank", "_v_key"], "left"))
+              .join(lookup, ["_v_blank", "_v_key"], "left"))
     return (joined.withColumn("vendor", F.coalesce(F.col("_v_vendor"), F.lit(UNKNOWN_VENDOR)))
             .select(*df.columns, "vendor"))
 

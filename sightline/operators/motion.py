@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.operators.filters import motion_input
-from sightline.session import sized_broadcast
 
 FEATURES = ("slope", "variance", "std_dev", "rssi_range")
 CLASSES = ("moving", "stationary")
@@ -72,7 +71,7 @@ def latest_labels(labels: DataFrame) -> DataFrame:
 
 def attach_motion_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Features with their hand label, NULL where the device is not listed."""
-    return features.join(sized_broadcast(latest_labels(labels)), "mac_hash", "left")
+    return features.join(latest_labels(labels), "mac_hash", "left")
 
 
 def split_labeled(labelled: DataFrame, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sightline.functions.device import path_loss_distance
 from sightline.functions.time import bucket_start, plus_seconds
-from sightline.session import sized_broadcast
 
 #: Time grain of partial presence sessions: sessions are found per
 #: (sensor, minute) in parallel and stitched per sensor afterwards.
@@ -119,8 +118,7 @@ def apply_threshold_changes(snapshots: DataFrame, changes: DataFrame, width_seco
                  & (F.col("_c_from") <= F.col("_end")) & (F.col("_end") < F.col("_c_until")))
     in_open = ((F.col("_none") == F.col("_o_none")) & (F.col("_sensor") == F.col("_o_sensor"))
                & (F.col("_o_from") <= F.col("_end")))
-    joined = (scans.join(sized_broadcast(closed), in_closed, "left")
-              .join(sized_broadcast(opened), in_open, "left"))
+    joined = scans.join(closed, in_closed, "left").join(opened, in_open, "left")
     threshold = F.coalesce(F.col("_closed"), F.col("_open"), F.lit(default))
     return (joined.select("sensor_id", "scan_ts", "mac_hash", "rssi", threshold.alias("threshold"))
             .where(F.col("rssi") >= F.col("threshold")))

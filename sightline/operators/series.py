@@ -58,8 +58,12 @@ def weak_device_sightings(rows: DataFrame, ceiling: int = -50) -> DataFrame:
     devices with a strong reading; adaptive execution broadcasts that set or
     splits a skewed device's partition.
     """
+    return _weak_only(rows, ceiling).select("mac_hash", "rssi", "name", "ts")
+
+
+def _weak_only(rows: DataFrame, ceiling: int) -> DataFrame:
     strong = rows.where(F.col("rssi") > F.lit(ceiling)).select("mac_hash").distinct()
-    return rows.join(strong, "mac_hash", "left_anti").select("mac_hash", "rssi", "name", "ts")
+    return rows.join(strong, "mac_hash", "left_anti")
 
 
 def _points(rows: DataFrame, newest_first: bool) -> DataFrame:
@@ -97,6 +101,15 @@ def device_series(df: DataFrame, devices: Iterable[str], start: dt.datetime, end
             .select("mac_hash", F.coalesce("points", F.array().cast(f"array<{_POINT}>")).alias("points")))
 
 
+def _asked_for(df: DataFrame, start: dt.datetime, end: dt.datetime,
+               devices: Iterable[str]) -> tuple[DataFrame, list[str]]:
+    """Rows of the range and the listed devices (all if none is listed), and those devices once each."""
+    start, end = resolve_range(start, end)
+    wanted = list(dict.fromkeys(devices))
+    rows = df.where(in_range("ts", start, end))
+    return (rows.where(F.col("mac_hash").isin(wanted)) if wanted else rows), wanted
+
+
 def recent_device_series(df: DataFrame, start: dt.datetime, end: dt.datetime, devices: Iterable[str] = (),
                          only_weak: bool = False, ceiling: int = -50) -> DataFrame:
     """Newest-first series per device seen in the range.
@@ -105,16 +118,10 @@ def recent_device_series(df: DataFrame, start: dt.datetime, end: dt.datetime, de
     are listed. With ``only_weak``, a device with an in-range reading above
     ``ceiling`` keeps its row and ``last_seen`` but shows no points.
     """
-    start, end = resolve_range(start, end)
-    wanted = list(dict.fromkeys(devices))
-    cond = in_range("ts", start, end)
-    if wanted:
-        cond = cond & F.col("mac_hash").isin(wanted)
-    rows = df.where(cond)
+    rows, wanted = _asked_for(df, start, end, devices)
     if only_weak:
-        seen = rows.groupBy("mac_hash").agg(F.max("ts").alias("last_seen"), F.max("rssi").alias("max_rssi"))
-        strong = seen.where(F.col("max_rssi") > F.lit(ceiling)).select("mac_hash")
-        shown = _points(rows.join(strong, "mac_hash", "left_anti"), newest_first=True).select("mac_hash", "points")
+        seen = rows.groupBy("mac_hash").agg(F.max("ts").alias("last_seen"))
+        shown = _points(_weak_only(rows, ceiling), newest_first=True).select("mac_hash", "points")
         series = seen.join(shown, "mac_hash", "left")
     else:
         series = _points(rows, newest_first=True)
@@ -124,7 +131,9 @@ def recent_device_series(df: DataFrame, start: dt.datetime, end: dt.datetime, de
     return series.select("mac_hash", "last_seen", points.alias("points")).orderBy(order)
 
 
-def time_extent(series: DataFrame) -> DataFrame:
-    """Earliest and latest point time over all series; one row, NULLs when empty."""
-    times = F.transform("points", lambda p: p["ts"])
-    return series.agg(F.min(F.array_min(times)).alias("min_ts"), F.max(F.array_max(times)).alias("max_ts"))
+def time_extent(df: DataFrame, start: dt.datetime, end: dt.datetime, devices: Iterable[str] = (),
+                only_weak: bool = False, ceiling: int = -50) -> DataFrame:
+    """Earliest and latest time that :func:`recent_device_series` shows; one row, NULLs when it shows nothing."""
+    rows, _ = _asked_for(df, start, end, devices)
+    shown = _weak_only(rows, ceiling) if only_weak else rows
+    return shown.agg(F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))

@@ -54,4 +54,4 @@ def recent_device_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_extent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last time shown in the device graph."""
-    return series.time_extent(recent_device_series_job(spark, tables_dir))
+    return series.time_extent(_sightings(spark, tables_dir), d.GRAPH_START, d.GRAPH_END, only_weak=True, ceiling=-50)

@@ -12,15 +12,14 @@ from sightline.sources.tables import read_sightings, read_table, write_sightings
 
 def ingest_paths(root: str) -> dict[str, str]:
     """Sink layout of an ingest target folder."""
-    return {"stage": f"{root}/stage", "sightings": f"{root}/sightings",
-            "rejects": f"{root}/rejects", "receipts": f"{root}/receipts"}
+    return {name: f"{root}/{name}" for name in ("sightings", "rejects", "receipts")}
 
 
 def run_ingest(spark: SparkSession, envelopes: DataFrame, root: str) -> dict[str, str]:
     """Ingest envelopes into the sinks under ``root``; returns the sink paths."""
     use_utc(spark)
     paths = ingest_paths(root)
-    ingest.ingest(spark, envelopes, paths["stage"], paths["sightings"], paths["rejects"], paths["receipts"])
+    ingest.ingest(spark, envelopes, paths["sightings"], paths["rejects"], paths["receipts"])
     return paths
 
 

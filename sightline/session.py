@@ -1,15 +1,11 @@
-"""Session helpers: time zone, shared output folders and size-checked broadcasts."""
+"""Session helpers: settings, time zone and shared output folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Broadcast a dimension only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "sightline", master: str | None = None,
@@ -61,14 +57,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A path that no earlier run used, under the shared folder."""
     return f"{shared_root(spark)}/sightline/{name}/{uuid.uuid4().hex}"
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    Counting a dimension is cheap compared with the join it serves; above the
-    limit the join is left to the planner (shuffle join, adaptive re-planning).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

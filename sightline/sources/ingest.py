@@ -14,15 +14,13 @@ uploads always yields the same ids.
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sightline import schema
 from sightline.functions.time import utc_day
-from sightline.sources.tables import write_sightings
+from sightline.sources.tables import read_existing, write_sightings
 
 #: Most elements one upload may carry; larger uploads are rejected whole.
 MAX_ELEMENTS = 65536
@@ -181,64 +179,66 @@ def upload_receipts(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     return receipts.select("payload_id", status.alias("status"), "count", "ids", *carry)
 
 
-def _existing(spark: SparkSession, path: str, days: list, key: str, lo: int, hi: int) -> DataFrame | None:
-    """Keys already stored in ``path`` for the given days and key range.
+def _new_rows(df: DataFrame, path: str, keys: list[str], days: list, lo: int, hi: int) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` are not stored in ``path`` yet.
 
-    Ids follow upload arrival order, so a batch covers a narrow key range;
-    the range filter reaches the Parquet reader, whose statistics skip the
+    Ids follow upload arrival order, so a batch covers a narrow range of its first
+    key; the range filter reaches the Parquet reader, whose statistics skip the
     other row groups of those days.
     """
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col("day").isin(days) & F.col(key).between(lo, hi)).select(key)
-
-
-def _append_new(spark: SparkSession, df: DataFrame, path: str, key: str, days: list, lo: int, hi: int,
-                writer=None) -> None:
-    existing = _existing(spark, path, days, key, lo, hi) if days else None
-    if existing is not None:
-        df = df.join(existing.distinct(), key, "left_anti")
-    if writer is not None:
-        writer(df, path)
-    else:
-        df.sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(path)
+    stored = read_existing(df.sparkSession, path)
+    if stored is None:
+        return df
+    stored = stored.where(F.col("day").isin(days) & F.col(keys[0]).between(lo, hi))
+    stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_stored_{k}"))
+    # The join may deal the rows anew by key; few days a task keep files few.
+    return df.join(stored, same, "left_anti").repartitionByRange("day", keys[0])
 
 
-def ingest(spark: SparkSession, envelopes: DataFrame, stage_root: str, sightings_path: str,
-           rejects_path: str, receipts_path: str) -> None:
+def _append(df: DataFrame, path: str) -> None:
+    df.sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(path)
+
+
+def ingest(spark: SparkSession, envelopes: DataFrame, sightings_path: str, rejects_path: str,
+           receipts_path: str) -> None:
     """Parse uploads once, then append stored rows, rejects and receipts.
 
-    The parsed uploads are written to a new folder under ``stage_root`` and
-    read back, which cuts the lineage before the three writes; nothing
-    already there is touched. Each sink is partitioned by the UTC day
-    of arrival; rows whose key is already in the sink (same day, within the
-    batch's key range) are skipped, so ingesting the same uploads again, or
-    replaying a micro-batch, adds nothing.
+    The parsed uploads are kept on the executors' disks for the three writes
+    and released afterwards; a lost part is parsed again. Each sink is
+    partitioned by the UTC day of arrival. Rows already in a sink (same day,
+    within the batch's key range) are skipped, so ingesting the same uploads
+    again, or replaying a micro-batch that was stored in part, adds only what
+    is missing. Without uploads the sinks are created empty.
     """
-    stage_path = f"{stage_root.rstrip('/')}/{uuid.uuid4().hex}"
-    parse_uploads(envelopes, cluster_by_day=True).write.parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
-    days = [r["day"] for r in staged.select("day").distinct().collect()]
-    if not days:
-        return
-    lo, hi = staged.agg(F.min("payload_id"), F.max("payload_id")).first()
-    sightings = stored_sightings(staged).withColumn("day", utc_day("ts"))
-    _append_new(spark, sightings, sightings_path, "id", days, lo * MAX_ELEMENTS, hi * MAX_ELEMENTS + MAX_ELEMENTS - 1,
-                writer=lambda df, path: write_sightings(df, path, mode="append"))
-    _append_new(spark, upload_rejects(staged, carry=("day",)), rejects_path, "payload_id", days, lo, hi)
-    _append_new(spark, upload_receipts(staged, carry=("day",)), receipts_path, "payload_id", days, lo, hi)
+    parsed = parse_uploads(envelopes, cluster_by_day=True).persist(StorageLevel.DISK_ONLY)
+    try:
+        days = [r["day"] for r in parsed.select("day").distinct().collect()]
+        lo, hi = parsed.agg(F.min("payload_id"), F.max("payload_id")).first()
+        sightings = stored_sightings(parsed).withColumn("day", utc_day("ts"))
+        rejects, receipts = upload_rejects(parsed, carry=("day",)), upload_receipts(parsed, carry=("day",))
+        if days:
+            sightings = _new_rows(sightings, sightings_path, ["id"], days, lo * MAX_ELEMENTS,
+                                  hi * MAX_ELEMENTS + MAX_ELEMENTS - 1)
+            rejects = _new_rows(rejects, rejects_path, ["payload_id", "pos"], days, lo, hi)
+            receipts = _new_rows(receipts, receipts_path, ["payload_id"], days, lo, hi)
+        write_sightings(sightings, sightings_path, mode="append")
+        _append(rejects, rejects_path)
+        _append(receipts, receipts_path)
+    finally:
+        parsed.unpersist()
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """Read the quarantine table."""
-    return spark.read.parquet(path).select(*[f.name for f in schema.REJECTS.fields])
+    return spark.read.schema(schema.REJECTS).parquet(path).select(*schema.REJECTS.fieldNames())
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
     """Read the receipts table."""
-    return spark.read.parquet(path).select(*[f.name for f in schema.RECEIPTS.fields])
+    return spark.read.schema(schema.RECEIPTS).parquet(path).select(*schema.RECEIPTS.fieldNames())
 
 
 __all__ = ["MAX_ELEMENTS", "parse_uploads", "stored_sightings", "upload_rejects", "upload_receipts",

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sightline import schema
 from sightline.functions.time import utc_day
-from sightline.sources.tables import read_sightings, write_sightings
+from sightline.sources.tables import read_existing, read_sightings, write_sightings
 
 
 def upgrade_sightings(old: DataFrame, cluster_by_day: bool = False) -> DataFrame:
@@ -42,17 +41,16 @@ def merge_legacy(spark: SparkSession, target_path: str, legacy: DataFrame, stagi
     rerun with the same dump adds nothing. Only the target's ids inside the
     dump's id range are compared; Parquet statistics skip the other row
     groups. New rows are staged first, so the target is never read and
-    written by the same job.
+    written by the same job, and each task holds few days, so a day gets few
+    files.
     """
     legacy = legacy.select(*schema.SIGHTING_COLUMNS)
     bounds = legacy.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
     if bounds["lo"] is None:
         return
-    try:
-        stored = spark.read.parquet(target_path).select("id")
-        stored = stored.where(F.col("id").between(bounds["lo"], bounds["hi"]))
+    stored = read_existing(spark, target_path)
+    if stored is not None:
+        stored = stored.select("id").where(F.col("id").between(bounds["lo"], bounds["hi"]))
         legacy = legacy.join(stored, "id", "left_anti")
-    except AnalysisException:
-        pass
-    write_sightings(legacy, staging_path)
+    write_sightings(legacy.repartitionByRange(utc_day("ts"), "id"), staging_path)
     write_sightings(read_sightings(spark, staging_path), target_path, mode="append")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from sightline import schema
 from sightline.functions.time import utc_day
@@ -51,6 +52,16 @@ def read_sightings(spark: SparkSession, path: str, extra_columns: tuple[str, ...
     return df.select(*schema.SIGHTING_COLUMNS, *extra_columns)
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def with_day(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Add the UTC ``day`` partition column."""
     return df.withColumn("day", utc_day(ts_col))

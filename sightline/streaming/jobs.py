@@ -3,20 +3,19 @@
 Append-mode aggregations write to a Parquet file sink, whose commit log
 makes each micro-batch's files visible exactly once. Jobs that need batch
 logic per micro-batch (ingest, the threshold as-of join) use
-``foreachBatch`` and write each batch idempotently: a replayed batch skips
-output that is already committed or rows already stored. Nothing is ever
-deleted or overwritten.
+``foreachBatch`` and write each batch idempotently: a replayed batch adds only
+the rows that are not stored yet. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from sightline.operators.scans import apply_threshold_changes
 from sightline.sources import ingest
-
+from sightline.sources.tables import read_existing
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,13 +29,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet write to ``path`` has committed (its files are readable)."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+def append_missing(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not in ``path`` yet, so that a write cut short is completed."""
+    stored = read_existing(df.sparkSession, path)
+    if stored is not None:
+        stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_stored_{k}"))
+        df = df.join(stored, same, "left_anti")
+    df.write.mode("append").parquet(path)
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -68,8 +70,7 @@ def start_ingest(envelopes: DataFrame, root: str, checkpoint_path: str, availabl
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ingest.ingest(spark, batch, f"{root}/stage/batch_id={batch_id}", f"{root}/sightings",
-                      f"{root}/rejects", f"{root}/receipts")
+        ingest.ingest(spark, batch, f"{root}/sightings", f"{root}/rejects", f"{root}/receipts")
 
     writer = envelopes.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start()
@@ -82,8 +83,8 @@ def start_threshold_filter(snapshots: DataFrame, changes_path: str, sink_path: s
 
     ``changes_path`` is the table the control stream appends threshold
     changes to; each micro-batch joins against its current content. Each
-    batch's output goes to its own folder; a replayed batch whose output was
-    already committed is skipped.
+    batch's output goes to its own folder; a replayed batch adds the rows that
+    are missing there.
     """
     use_rocksdb_state(snapshots.sparkSession)
 
@@ -91,10 +92,7 @@ def start_threshold_filter(snapshots: DataFrame, changes_path: str, sink_path: s
         spark: SparkSession = batch.sparkSession
         changes = spark.read.parquet(changes_path).select("seq", "sensor_id", "ts", "threshold")
         out = apply_threshold_changes(batch, changes, width_seconds=width_seconds, default=default)
-        target = f"{sink_path}/batch_id={batch_id}"
-        if _committed(spark, target):
-            return
-        out.write.mode("append").parquet(target)
+        append_missing(out, f"{sink_path}/batch_id={batch_id}", ["sensor_id", "scan_ts", "mac_hash"])
 
     writer = snapshots.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start()

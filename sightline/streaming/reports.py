@@ -64,14 +64,6 @@ def active_seconds_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFr
             .select(F.col("w.start").alias("minute"), "active_seconds"))
 
 
-def approx_active_seconds_stream(stream: DataFrame, lateness: str = LATENESS, rsd: float = 0.005) -> DataFrame:
-    """Active seconds per minute from a HyperLogLog++ sketch in one window aggregation."""
-    return (_watermarked(stream, lateness)
-            .groupBy(F.window("ts", "1 minute").alias("w"))
-            .agg(F.approx_count_distinct(F.unix_seconds("ts"), rsd).alias("active_seconds"))
-            .select(F.col("w.start").alias("minute"), "active_seconds"))
-
-
 def presence_sessions_stream(stream: DataFrame, threshold: int = -80, hold_seconds: int = 5,
                              lateness: str = LATENESS) -> DataFrame:
     """Presence sessions per sensor, each emitted once when it has closed."""

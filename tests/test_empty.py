@@ -44,7 +44,7 @@ def test_empty_reports(empty, name):
 def test_empty_series_still_list_requested_devices(empty):
     got = {r["mac_hash"]: r["points"] for r in series.device_series(empty, ["x", "x", ""], START, END).collect()}
     assert got == {"x": [], "": []}
-    extent = series.time_extent(series.recent_device_series(empty, START, END)).collect()
+    extent = series.time_extent(empty, START, END).collect()
     assert [tuple(r) for r in extent] == [(None, None)]
 
 

@@ -5,6 +5,7 @@ from sightline import schema
 from sightline.functions.device import path_loss_distance
 from sightline.operators import enrich
 from sightline.operators.motion import classification_report
+from sightline.operators.scans import apply_threshold_changes
 from sightline.sources.registry import load_vendor_registry
 
 
@@ -54,6 +55,30 @@ def test_device_names_last_wins_and_blank(spark):
     assert got[3] == "nameless"
 
 
+def test_many_long_rules_leave_few_per_day(spark):
+    """Five hundred year-long rules, made up for the test; the newest covers a day, a later one its morning."""
+    rules = spark.range(500).selectExpr("id as seq", "timestamp'2025-01-01 08:00:00' as start_ts",
+                                        "timestamp'2025-12-31 20:00:00' as end_ts", "'rule' || id as environment")
+    rules = rules.union(spark.sql("select 900L, timestamp'2025-06-01 00:00:00', timestamp'2025-06-01 11:59:59', 'am'"))
+    lookup = enrich.environment_lookup(rules).selectExpr("_env_day", "size(_env_rules) as n")
+    assert lookup.where("_env_day between '2025-01-02' and '2025-12-30'").selectExpr("max(n)").first()[0] == 2
+    times = ["2025-01-01 07:00:00", "2025-01-01 08:00:00", "2025-06-01 10:00:00", "2025-06-01 12:00:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("cast(t as timestamp) as ts", "'old' as environment")
+    got = enrich.backfill_environments(df, rules).orderBy("ts").collect()
+    assert [r["environment"] for r in got] == ["old", "rule499", "am", "rule499"]
+
+
+def test_threshold_at_equal_times(spark):
+    """Of two changes at a scan's end the one with the higher number counts; a scan without a sensor has the default."""
+    changes = spark.sql("select * from values (2L, 's1', timestamp'2025-04-21 10:00:05', -40), "
+                        "(1L, 's1', timestamp'2025-04-21 10:00:05', -90), (3L, null, timestamp'2025-04-21 09:00:00', -30) "
+                        "as t(seq, sensor_id, ts, threshold)")
+    scans = spark.sql("select 1L as id, s as sensor_id, timestamp'2025-04-21 10:00:00' as scan_ts, m as mac_hash, r as rssi "
+                      "from values ('s1', 'a', -40), ('s1', 'b', -41), (null, 'c', -80), ('s2', 'd', -81) as t(s, m, r)")
+    got = apply_threshold_changes(scans, changes).select("mac_hash", "threshold").collect()
+    assert sorted(map(tuple, got)) == [("a", -40), ("c", -80)]
+
+
 def test_classification_report_exact(spark):
     truth = ["moving", "moving", "moving", "stationary"]
     pred = ["moving", "moving", "stationary", "stationary"]

@@ -123,3 +123,38 @@ def test_malformed_bodies_and_numbers(spark):
     parsed = ingest.parse_uploads(envelopes(spark, bodies))
     assert {r["payload_id"] for r in ingest.upload_rejects(parsed).collect()} == {1, 3}
     assert sorted((r["id"] // 65536, r["rssi"]) for r in ingest.stored_sightings(parsed).collect()) == [(2, -40), (4, -40)]
+
+
+def test_no_uploads_leave_empty_sinks(spark):
+    paths = run_ingest(spark, envelopes(spark, ["{}"]).limit(0), new_output_path(spark, "test_no_uploads"))
+    assert read_sightings(spark, paths["sightings"]).count() == 0
+    assert ingest.read_rejects(spark, paths["rejects"]).count() == 0
+    assert ingest.read_receipts(spark, paths["receipts"]).count() == 0
+
+
+def test_missing_rejects_are_added(spark):
+    """The first run stored only one of an upload's two rejects."""
+    root = new_output_path(spark, "test_missing_rejects")
+    uploads = envelopes(spark, ['{"devices":[1,2]}', "no document"])
+    parsed = ingest.upload_rejects(ingest.parse_uploads(uploads, cluster_by_day=True), carry=("day",))
+    parsed.where("pos = 0").write.partitionBy("day").parquet(f"{root}/rejects")
+    for _ in range(2):
+        paths = run_ingest(spark, uploads, root)
+        stored = ingest.read_rejects(spark, paths["rejects"]).select("payload_id", "pos").collect()
+        assert sorted(map(tuple, stored), key=repr) == [(1, 0), (1, 1), (2, None)]
+
+
+def test_merge_writes_few_files_per_day(spark, sf0001):
+    from sightline.sources import legacy
+    from sightline.sources.tables import write_sightings
+
+    target = new_output_path(spark, "test_merge_files")
+    write_sightings(read_table(spark, sf0001, "sightings").limit(1), target)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        legacy.merge_legacy(spark, target, legacy.upgrade_sightings(read_table(spark, sf0001, "sightings_v1")),
+                            new_output_path(spark, "test_merge_files_stage"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    files = spark.read.parquet(target).select("day", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("day").count().agg(F.max("count")).first()[0] <= 3

@@ -1,20 +1,6 @@
-"""Session helpers: size-checked broadcasts and shared output folders."""
+"""Shared output folders."""
 
-from sightline.session import new_output_path, shared_root, sized_broadcast
-
-
-def _broadcast_hinted(df, capsys):
-    capsys.readouterr()
-    df.explain(extended=True)
-    return "strategy=broadcast" in capsys.readouterr().out
-
-
-def test_small_dimension_is_broadcast(spark, capsys):
-    assert _broadcast_hinted(sized_broadcast(spark.range(10), max_rows=10), capsys)
-
-
-def test_large_dimension_is_left_to_the_planner(spark, capsys):
-    assert not _broadcast_hinted(sized_broadcast(spark.range(11), max_rows=10), capsys)
+from sightline.session import new_output_path, shared_root
 
 
 def test_outputs_go_under_the_shared_folder(spark):

@@ -51,6 +51,30 @@ def test_stream_scan_reports(spark):
     assert len(rows) == scans.scan_summary(scans.scan_snapshots(ten)).count()
 
 
+@pytest.mark.parametrize("name", ["interval_stats", "near_minute_summary", "presence_sessions"])
+def test_quiet_period_closes_groups(spark, name):
+    """Only rows that the report leaves out follow the first row, which is still reported."""
+    root = new_output_path(spark, f"test_quiet_{name}")
+    at = dt.datetime(2025, 4, 21, 10, tzinfo=dt.timezone.utc)
+    row = lambda i, hours, rssi, env: (i, "", "a", rssi, at + dt.timedelta(hours=hours), "n", 0.0, "", "", env, "s1")
+    build = getattr(live, f"{name}_stream")
+    for i, rows in enumerate([[row(1, 0, -20, "Open")], [row(2, 1, -100, None)], [row(3, 2, -100, None)]]):
+        spark.createDataFrame(rows, schema.SIGHTINGS).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        jobs.start_append(build(file_stream(spark, f"{root}/feed", "sightings")), f"{root}/sink", f"{root}/chk",
+                          available_now=True).awaitTermination()
+    assert [r["count"] for r in spark.read.parquet(f"{root}/sink").collect()] == [1]
+
+
+def test_batch_cut_short_is_completed(spark):
+    """Part of a batch's rows is there without a finish mark; writing the batch again adds the others."""
+    path = new_output_path(spark, "test_cut_short")
+    rows = spark.createDataFrame([("s1", 1), (None, 1), (None, 2)], "sensor string, n int")
+    rows.where("n = 1").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    for _ in range(2):
+        jobs.append_missing(rows, path, ["sensor", "n"])
+        assert_same_rows(spark.read.parquet(path), rows)
+
+
 def test_range_bounds_parse_and_default():
     start, end = resolve_range(None, "2025-04-21T10:00:00", now="2025-04-21T12:00:00Z")
     assert start == dt.datetime(2025, 4, 21, 11, 0, tzinfo=dt.timezone.utc)
