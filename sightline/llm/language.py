@@ -79,13 +79,18 @@ def _costs(counts: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn the languages in ``lang`` from at most ``per_language`` rows of each.
 
-    Rows without a language are passed over. Without any labelled row the model
+    Rows without a language are passed over; rows that share an id are chosen together. Without any labelled row the model
     knows no language.
     """
+    known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    # Ids are ranked without their texts, so only the chosen texts are moved; the choice is bounded by ``per_language``.
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-              .select("doc_id", "lang", "text").withColumn("_rank", F.row_number().over(order))
-              .filter(F.col("_rank") <= per_language).select("lang", F.encode(F.lower("text"), "UTF-8").alias("text")))
+    chosen = (known.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
+              .filter(F.col("_rank") <= per_language)
+              .select(F.col("doc_id").alias("_doc_id"), F.col("lang").alias("_lang")).distinct())
+    sample = (known.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("lang") == F.col("_lang")),
+                         "left_semi")
+              .select("lang", F.encode(F.lower("text"), "UTF-8").alias("text")))
     found = (sample.mapInArrow(_context_counts, "lang string, code int, n long")
              .groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow())
     code, n = found["code"].to_numpy(), found["n"].to_numpy()
