@@ -25,6 +25,8 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 KINDS = ["email", "ip", "card", "phone"]
 #: Characters between a name and the identifier that it stands near, at most.
 NEAR = 60
+#: Names and identifiers meet in stretches of this many characters, so a long text never pairs all of them.
+STRETCH = 512
 #: A name reveals an identifier if it is near it in this many different texts, and in this share of the documents with the name.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.5
 
@@ -74,12 +76,17 @@ def identifiers(text: Column) -> dict[str, Column]:
 
 def _revealing(docs: DataFrame, named: DataFrame) -> DataFrame:
     """Names that give an identifier away: ``doc_id`` and the places of the names near it."""
-    near = (named.select("doc_id", "text_key", F.explode("names").alias("name"), "entities")
-            .select("doc_id", "text_key", "name", F.explode("entities").alias("entity"))
+    def placed(column: str, alias: str, reach: int) -> DataFrame:
+        """Each place with the stretches of text that it, widened by ``reach``, lies in."""
+        stretch = lambda at: F.floor(at / STRETCH)
+        return named.select("doc_id", "text_key", F.explode(column).alias(alias)).withColumn("stretch", F.explode(
+            F.sequence(stretch(F.col(alias)["start"] - reach), stretch(F.col(alias)["end"] + reach))))
+
+    near = (placed("names", "name", 0).join(placed("entities", "entity", NEAR), ["doc_id", "text_key", "stretch"])
             .filter((F.col("name.start") - F.col("entity.end") <= NEAR)
                     & (F.col("entity.start") - F.col("name.end") <= NEAR))
-            .select("doc_id", "text_key", "name", F.col("name.value").alias("term"),
-                    F.col("entity.value").alias("entity")))
+            .select("doc_id", "name", F.col("name.value").alias("term"), F.col("entity.value").alias("entity"),
+                    "text_key"))
     pairs = (near.select("term", "entity", "text_key").distinct().groupBy("term", "entity")
              .agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= LEAST_TEXTS))
     pairs = stage(pairs, "privacy_pairs")

@@ -150,6 +150,14 @@ def test_personal_data(spark):
     assert clean[0] == "to0 [term] writes from [email] often"
 
 
+def test_revealing_names_on_either_side_of_a_stretch(spark):
+    """A name and its address, both made up for the test, at every place around the end of a stretch."""
+    texts = ["x" * (privacy.STRETCH - k) + " Marisol: mari@example.com" for k in range(0, 40, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in privacy.find_personal_data(docs).collect():
+        assert [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["terms"]] == ["Marisol"]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 8))
