@@ -84,8 +84,12 @@ def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Langua
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     # Ids are ranked without their texts, so only the chosen texts are moved; the choice is bounded by ``per_language``.
+    # Hashes spread evenly, so the first ones lie in a share known beforehand, and only that share is ranked.
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
+    rows = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= (2 * per_language + 100) / F.col("_rows")
+    chosen = (known.select("doc_id", "lang").join(F.broadcast(rows), "lang").filter(first)
+              .withColumn("_rank", F.row_number().over(order))
               .filter(F.col("_rank") <= per_language)
               .select(F.col("doc_id").alias("_doc_id"), F.col("lang").alias("_lang")).distinct())
     sample = (known.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("lang") == F.col("_lang")),
