@@ -7,14 +7,20 @@ shared folder before the next begins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.llm import exact_dedup, language, mixing, near_dedup, packing
 from sightline.llm.staging import stage, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
+    """Drop documents whose language can't be told: those without a letter.
+
+    Without any labelled document no language is known, and the same documents go.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.filter(language.has_letter(F.col("text")))
     return language.identify(docs, model).filter(f"lang_pred != '{language.UNDETERMINED}'").select(*docs.columns)
 
 

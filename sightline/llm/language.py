@@ -131,6 +131,10 @@ def _predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     return predicted(F.encode(F.lower(text), "UTF-8"))
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``.
 
@@ -139,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text when the model knows no language. Only ``text`` is looked at;
     columns of these two names are replaced.
     """
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    letters = has_letter(F.col("text"))
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     return (docs.withColumn("_found", _predict(docs.sparkSession, model, F.col("text")))

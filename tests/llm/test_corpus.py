@@ -211,3 +211,9 @@ def test_pipeline_keeps_each_text_once(spark, docs, none):
     for _, stage in corpus_pipeline.STAGES:
         none = stage(spark, none, "")
     assert none.count() == 0
+
+
+def test_pipeline_keeps_texts_without_any_language_label(spark):
+    rows = [(1, "plain words", None), (2, "12 !", None), (3, None, None), (4, "mehr", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
