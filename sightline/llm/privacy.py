@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form. A name
 beside one of them may reveal it elsewhere. How strongly is estimated from the corpus: a
 name that stands near one identifier in several texts, and seldom appears without it,
-carries nearly all the information about it, and is marked too.
+carries nearly all the information about it, and is marked too, wherever it stands.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 KINDS = ["email", "ip", "card", "phone"]
 #: Characters between a name and the identifier that it stands near, at most.
 NEAR = 60
-#: Names and identifiers meet in stretches of this many characters, so a long text never pairs all of them.
+#: Characters read on each side of an identifier, so a name that begins or ends within ``NEAR`` is read whole.
 STRETCH = 512
 #: A name reveals an identifier if it is near it in this many different texts, and in this share of the documents with the name.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.5
@@ -33,9 +33,10 @@ LEAST_TEXTS, LEAST_SHARE = 3, 0.5
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def spans(text: Column, pattern: str) -> Column:
+def spans(text: Column, pattern: str | Column) -> Column:
     """All matches with their place, counted in characters."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(
         F.length(gap).alias("gap"), value.alias("value")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
@@ -74,28 +75,35 @@ def identifiers(text: Column) -> dict[str, Column]:
     }
 
 
-def _revealing(docs: DataFrame, named: DataFrame) -> DataFrame:
-    """Names that give an identifier away: ``doc_id`` and the places of the names near it."""
-    def placed(column: str, alias: str, reach: int) -> DataFrame:
-        """Each place with the stretches of text that it, widened by ``reach``, lies in."""
-        stretch = lambda at: F.floor(at / STRETCH)
-        return named.select("doc_id", "text_key", F.explode(column).alias(alias)).withColumn("stretch", F.explode(
-            F.sequence(stretch(F.col(alias)["start"] - reach), stretch(F.col(alias)["end"] + reach))))
-
-    near = (placed("names", "name", 0).join(placed("entities", "entity", NEAR), ["doc_id", "text_key", "stretch"])
-            .filter((F.col("name.start") - F.col("entity.end") <= NEAR)
-                    & (F.col("entity.start") - F.col("name.end") <= NEAR))
-            .select("doc_id", "name", F.col("name.value").alias("term"), F.col("entity.value").alias("entity"),
-                    "text_key"))
-    pairs = (near.select("term", "entity", "text_key").distinct().groupBy("term", "entity")
-             .agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= LEAST_TEXTS))
-    pairs = stage(pairs, "privacy_pairs")
-    terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)))).alias("term"))
-    known = terms.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
+def _names_near(text: Column, entity: Column) -> Column:
+    """The names within ``NEAR`` characters of an identifier, whole even where they reach further."""
+    before = F.substring(text, F.greatest(entity["start"] - STRETCH, F.lit(0)) + 1,
+                         F.least(entity["start"], F.lit(STRETCH)))
+    after = F.substring(text, entity["end"] + 1, F.lit(STRETCH))
+    around = F.concat(F.regexp_extract(before, rf"(?s)[\p{{L}}\p{{M}}]*.{{0,{NEAR}}}$", 0), entity["value"],
+                      F.regexp_extract(after, rf"(?s)^.{{0,{NEAR + 1}}}[\p{{L}}\p{{M}}]*", 0))
+    return F.array_distinct(F.regexp_extract_all(around, F.lit(NAME), F.lit(0)))
+
+
+def _revealing(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """All places of names that give an identifier away: ``text_key`` and ``terms``, a row for each text with any."""
+    near = (found.select("text_key", F.explode("near").alias("near"))
+            .select("text_key", F.col("near.entity").alias("entity"), F.explode("near.names").alias("term")))
+    pairs = stage(near.distinct().groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together"))
+                  .filter(F.col("together") >= LEAST_TEXTS), "privacy_pairs")
+    held = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))))
+                        .alias("term"))
+    most = pairs.groupBy("term").agg(F.max("together").alias("together"))
+    known = held.join(most.select("term"), "term", "left_semi").groupBy("term").agg(
         F.count(F.lit(1)).alias("documents"))
-    strong = pairs.join(known, "term").filter(F.col("together") >= LEAST_SHARE * F.col("documents"))
-    return (near.join(strong.select("term", "entity"), ["term", "entity"], "left_semi")
-            .groupBy("doc_id").agg(F.collect_set(F.struct("name.start", "name.end")).alias("terms")))
+    strong = stage(most.join(known, "term").filter(F.col("together") >= LEAST_SHARE * F.col("documents"))
+                   .select("term"), "privacy_terms")
+    marks = held.join(strong, "term", "left_semi").groupBy(F.col("text_key").alias("_text_key")).agg(
+        F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_names"))
+    # Names hold letters only, so they are patterns of themselves.
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.col("_names"), F.lit(r")(?![\p{L}\p{M}])"))
+    return (texts.join(marks, F.col("text_key") == F.col("_text_key")).dropDuplicates(["text_key"])
+            .select("text_key", spans(F.col("text"), whole).alias("terms")))
 
 
 def _listed(places: Column) -> Column:
@@ -109,33 +117,34 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns one row per document: ``doc_id``, an array of start, end and kind for the
     direct identifiers (``found``) and for the names that reveal them (``terms``).
-    Places count characters; the end is exclusive. A null text counts as empty. Ids
-    should be distinct; rows without one get no ``terms``. Other columns are ignored;
-    an empty table gives an empty result.
+    Places count characters; the end is exclusive. A null text counts as empty. Other
+    columns are ignored; an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     place = lambda kind, i: lambda s: F.struct(s["start"].alias("start"), F.lit(i).alias("order"),
                                                s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"))
     every = F.concat(*[F.transform(found, place(kind, i)) for i, (kind, found) in
                        enumerate(identifiers(F.col("text")).items())])
-    marked = texts.select("doc_id", "text", every.alias("entities"))
-    names = F.when(F.size("entities") > 0, spans(F.col("text"), NAME))
-    found = stage(marked.select("doc_id", "entities", names.alias("names"), F.xxhash64("text").alias("text_key")),
+    near = F.transform("entities", lambda e: F.struct(e["value"].alias("entity"),
+                                                      _names_near(F.col("text"), e).alias("names")))
+    found = stage(texts.withColumn("entities", every).select("doc_id", "text_key", "entities", near.alias("near")),
                   "privacy_found")
-    terms = _revealing(texts, found.filter("names is not null")).withColumnRenamed("doc_id", "_doc_id")
+    terms = _revealing(texts, found).withColumnRenamed("text_key", "_text_key")
     term = lambda s: F.struct(s["start"].alias("start"), F.lit(len(KINDS)).alias("order"), s["end"].alias("end"),
                               F.lit("term").alias("kind"))
     plain = lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"),
                                s["kind"].alias("kind"))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    return found.join(terms, F.col("doc_id") == F.col("_doc_id"), "left").select(
+    return found.join(terms, F.col("text_key") == F.col("_text_key"), "left").select(
         "doc_id", F.transform("entities", plain).alias("found"),
         F.coalesce(F.transform("terms", term), none).alias("terms"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every place of personal data in ``text`` replaced by its kind in brackets."""
-    places = find_personal_data(docs).select(F.col("doc_id").alias("_doc_id"), F.array_sort(
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.select(key.alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    places = find_personal_data(texts).select(F.col("doc_id").alias("_text_key"), F.array_sort(
         F.concat("found", "terms")).alias("_places"))
     text, start = F.coalesce("text", F.lit("")), F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -146,7 +155,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate("_places", start, add, lambda done: F.concat(
         done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return (docs.join(places, F.col("doc_id") == F.col("_doc_id"), "left")
+    return (docs.join(places, key == F.col("_text_key"), "left")
             .withColumn("text", F.coalesce(clean, "text")).select(*docs.columns))
 
 

@@ -217,3 +217,13 @@ def test_pipeline_keeps_texts_without_any_language_label(spark):
     rows = [(1, "plain words", None), (2, "12 !", None), (3, None, None), (4, "mehr", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_revealing_names_are_marked_wherever_they_stand(spark):
+    """All people and addresses here are made up for the test."""
+    texts = [f"{i}: Marisol, mari@example.com" for i in range(4)]
+    texts += ["Marisol " + "and so on " * 20 + "ask mari@example.com", "we met Marisol, and Marisol left."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["terms"]]
+             for r in privacy.find_personal_data(docs).collect()}
+    assert found[4] == ["Marisol"] and found[5] == ["Marisol"] * 2
