@@ -27,7 +27,7 @@ KINDS = ["email", "ip", "card", "phone"]
 NEAR = 60
 #: Characters read on each side of an identifier, so a name that begins or ends within ``NEAR`` is read whole.
 STRETCH = 512
-#: A name reveals an identifier if it is near it in this many different texts, and in this share of the documents with the name.
+#: A name reveals an identifier if it is near it in this many different texts, and in this share of the different texts with the name.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.5
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -94,9 +94,9 @@ def _revealing(texts: DataFrame, found: DataFrame) -> DataFrame:
     held = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))))
                         .alias("term"))
     most = pairs.groupBy("term").agg(F.max("together").alias("together"))
-    known = held.join(most.select("term"), "term", "left_semi").groupBy("term").agg(
-        F.count(F.lit(1)).alias("documents"))
-    strong = stage(most.join(known, "term").filter(F.col("together") >= LEAST_SHARE * F.col("documents"))
+    known = held.join(most.select("term"), "term", "left_semi").distinct().groupBy("term").agg(
+        F.count(F.lit(1)).alias("texts"))
+    strong = stage(most.join(known, "term").filter(F.col("together") >= LEAST_SHARE * F.col("texts"))
                    .select("term"), "privacy_terms")
     marks = held.join(strong, "term", "left_semi").groupBy(F.col("text_key").alias("_text_key")).agg(
         F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_names"))

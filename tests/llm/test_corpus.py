@@ -227,3 +227,11 @@ def test_revealing_names_are_marked_wherever_they_stand(spark):
     found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["terms"]]
              for r in privacy.find_personal_data(docs).collect()}
     assert found[4] == ["Marisol"] and found[5] == ["Marisol"] * 2
+
+
+def test_copies_do_not_hide_revealing_names(spark):
+    """A name and its address, both made up for the test, in four texts stored ten times each."""
+    texts = [f"{i}: Marisol, mari@example.com" for i in range(4)] * 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = privacy.find_personal_data(docs).collect()
+    assert len(found) == 40 and all([texts[r["doc_id"]][s["start"]:s["end"]] for s in r["terms"]] == ["Marisol"] for r in found)
