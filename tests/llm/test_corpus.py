@@ -235,3 +235,13 @@ def test_copies_do_not_hide_revealing_names(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = privacy.find_personal_data(docs).collect()
     assert len(found) == 40 and all([texts[r["doc_id"]][s["start"]:s["end"]] for s in r["terms"]] == ["Marisol"] for r in found)
+
+
+def test_near_duplicates_keep_documents_without_an_id_of_their_own(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(40)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (3, texts[4]), (None, texts[4] + " end"),
+            (9, texts[5]), (8, texts[5] + " end")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame(
+        rows[:5] + rows[7:], "doc_id long, text string").collect())
