@@ -245,3 +245,16 @@ def test_near_duplicates_keep_documents_without_an_id_of_their_own(spark):
     kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame(
         rows[:5] + rows[7:], "doc_id long, text string").collect())
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    """Turns made up for the test."""
+    rows = [(None, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "user", "hi"), (None, 0, "user", "what is new"),
+            (None, 0, "user", "begun"), (1, 0, "user", "begun"), (1, 1, "assistant", "done"), (2, 0, "user", "alone"),
+            (None, 4, "user", "alone")]
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    text = lambda *turns: "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in turns)
+    assert {tuple(r) for r in found} == {
+        (None, 1, 3, text(("user", "hi"))), (None, 1, 1, text(("user", "what is new"))),
+        (1, 2, 1, text(("user", "begun"), ("assistant", "done"))), (2, 1, 2, text(("user", "alone")))}
+    assert len(found) == 4
