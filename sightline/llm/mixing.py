@@ -68,8 +68,9 @@ def _slot_plan(targets: DataFrame, block: int) -> DataFrame:
 
 
 def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
-    """The slots of the mix in order: ``slot``, ``source_no``, ``block`` and ``words_of_block``.
+    """The slots of the mix in order: ``slot``, ``source_no``, ``pass``, ``block`` and ``words_of_block``.
 
+    ``pass`` counts how often the source's blocks were used up before.
     ``words_of_block`` is null for a whole block; a source's last slot may take
     only the first words of its block, so that its total meets the target.
     """
@@ -94,19 +95,12 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     number = F.col("rank") % F.col("blocks")
     last = (F.col("rank") == F.col("slots") - 1) & (F.col("rest") > 0)
     return (ranked.unionByName(missing).join(plan, "source_no").filter("rank < slots")
-            .select("slot", "source_no", number.alias("block"),
+            .select("slot", "source_no", F.floor(F.col("rank") / F.col("blocks")).alias("pass"), number.alias("block"),
                     F.when(last, F.col("rest") - number * block).alias("words_of_block")))
 
 
-def mix_sources(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
-    """How many words of each document the mix takes.
-
-    Returns one row per document: ``doc_id``, ``size`` (its words),
-    ``source_size``, ``target`` (its source's) and ``taken``, repeats counted. A
-    null text has no words; a null source is a source of its own, the last. The
-    shuffle follows ``doc_id``, so reruns agree. Other columns are ignored; an
-    empty table gives an empty result.
-    """
+def _mix(docs: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """What ``mix_sources`` returns, with ``source_no`` and ``start`` (its source's words before it), and the schedule."""
     sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
     targets = stage(source_targets(sizes), "mix_targets")
     key = F.xxhash64("doc_id", F.lit("mix"))
@@ -115,7 +109,8 @@ def mix_sources(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     placed = running_total(known.filter("size > 0"), ["source_no"], F.struct(key, F.col("doc_id"), F.col("size")),
                            F.col("size"), "start",
                            F.shiftright(key, 64 - SHUFFLE_BUCKETS.bit_length() + 1))
-    uses = schedule(targets, block).groupBy("source_no", "block").agg(
+    slots = stage(schedule(targets, block), "mix_schedule")
+    uses = slots.groupBy("source_no", "block").agg(
         F.count_if(F.col("words_of_block").isNull()).alias("whole"),
         F.coalesce(F.max("words_of_block"), F.lit(0)).alias("part"))
     end = F.col("start") + F.col("size")
@@ -123,26 +118,48 @@ def mix_sources(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
                                                              F.floor((end - 1) / block))))
     opens = F.col("block") * block
     covered = lambda upto: F.greatest(F.least(end, upto) - F.greatest(F.col("start"), opens), F.lit(0))
-    columns = ["doc_id", "size", "source_size", "target"]
+    columns = ["source_no", "start", "doc_id", "size", "source_size", "target"]
     taken = (pieces.join(uses, ["source_no", "block"], "left")
              .withColumn("taken", F.coalesce(F.col("whole") * covered(opens + block)
                                              + covered(opens + F.col("part")), F.lit(0)))
-             .groupBy("source_no", "start", *columns).agg(F.sum("taken").alias("taken")))
-    empty = known.filter("size = 0").withColumn("taken", F.lit(0).cast("long"))
-    return taken.select(*columns, "taken").unionByName(empty.select(*columns, "taken"))
+             .groupBy(*columns).agg(F.sum("taken").alias("taken")))
+    empty = known.filter("size = 0").withColumns({"start": F.lit(0).cast("long"), "taken": F.lit(0).cast("long")})
+    return taken.unionByName(empty.select(*columns, "taken")), slots
+
+
+def mix_sources(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """How many words of each document the mix takes.
+
+    Returns one row per document: ``doc_id``, ``size`` (its words),
+    ``source_size``, ``target`` (its source's) and ``taken``, repeats counted. A
+    null text has no words; a null source is a source of its own, the last. The
+    shuffle follows ``doc_id``, so reruns agree. Other columns are ignored; an
+    empty table gives an empty result.
+    """
+    return _mix(docs, block)[0].drop("source_no", "start")
 
 
 def mixed_documents(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as it is taken.
+    """The documents of the mix with all their columns, each as often as it is taken, in the order of the schedule.
 
-    A document that the mix takes in part counts as taken when at least half of
-    it is. Documents without words stay once. Rows that share an id should be copies.
+    A document stands at the slot of the block in which it begins, so its repeats
+    lie a pass through its source apart. One that the mix takes in part counts as
+    taken when at least half of it is. Documents without words stay once. A document
+    is known by its id, source and text together; rows that repeat all three should be one.
     """
-    taken = mix_sources(docs, block).withColumn(
-        "_times", F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int"))
-    times = taken.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("_times").alias("_times")).filter("_times > 0")
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
+    taken, slots = _mix(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), block)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    placed = (taken.filter("size > 0").withColumn("times", times).filter("times > 0")
+              .groupBy(F.col("doc_id").alias("_key"))
+              .agg(F.max(F.struct("times", "source_no", "start")).alias("at")).select("_key", "at.*")
+              .select("_key", "source_no", F.col("start").alias("_start"), F.floor(F.col("start") / block).alias("block"),
+                      F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("pass"))
+              .join(slots.select("source_no", "pass", "block", F.col("slot").alias("_slot")), ["source_no", "pass", "block"])
+              .select("_key", "_slot", "_start"))
+    empty = taken.filter("size = 0").select(F.col("doc_id").alias("_key"), F.lit(None).cast("long").alias("_slot"),
+                                            F.col("start").alias("_start")).distinct()
+    return keyed.join(placed.unionByName(empty), "_key").orderBy("_slot", "_start", "_key").select(*docs.columns)
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

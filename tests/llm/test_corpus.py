@@ -258,3 +258,15 @@ def test_turns_without_a_conversation_stay_apart(spark):
         (None, 1, 3, text(("user", "hi"))), (None, 1, 1, text(("user", "what is new"))),
         (1, 2, 1, text(("user", "begun"), ("assistant", "done"))), (2, 1, 2, text(("user", "alone")))}
     assert len(found) == 4
+
+
+def test_mix_follows_the_schedule(spark):
+    """Of two sources, the second weighs twice as much and is smaller, so its documents repeat."""
+    rows = [(i if i % 9 else None, f"w{i} " * 16, "a" if i < 400 else "b") for i in range(600)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), block=64).collect()
+    sources, places = [r["source"] for r in mixed], defaultdict(list)
+    for i, r in enumerate(mixed):
+        places[r["text"]].append(i)
+    assert len(mixed) == 600 and all(len(places[t]) == 2 for _, t, source in rows if source == "b")
+    assert all(b - a > 200 for p in places.values() for a, b in zip(p, p[1:]))
+    assert all(abs(sources[i:i + 60].count("b") - 40) <= 8 for i in range(0, 600, 60))
