@@ -18,8 +18,10 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A name: a capital and at least two more letters.
-NAME = r"(?<!\p{L})\p{Lu}\p{L}{2,}"
+#: A word: at least two letters, with the marks that belong to them.
+WORD = r"\p{L}[\p{L}\p{M}]+"
+#: Where capitals are in use, a name begins with one, or with a letter of a script that has none.
+NAME = r"(?<![\p{L}\p{M}])[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}]+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -29,6 +31,8 @@ NEAR = 60
 STRETCH = 512
 #: A name reveals an identifier if it is near it in this many different texts, and in this share of the different texts with the name.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.5
+#: Words of 64 bits that hold the cells in which a name's texts are first counted.
+CELL_WORDS = 8
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -76,13 +80,17 @@ def identifiers(text: Column) -> dict[str, Column]:
 
 
 def _names_near(text: Column, entity: Column) -> Column:
-    """The names within ``NEAR`` characters of an identifier, whole even where they reach further."""
+    """The names within ``NEAR`` characters of an identifier, whole even where they reach further.
+
+    In a stretch without capitals any word may be a name.
+    """
     before = F.substring(text, F.greatest(entity["start"] - STRETCH, F.lit(0)) + 1,
                          F.least(entity["start"], F.lit(STRETCH)))
     after = F.substring(text, entity["end"] + 1, F.lit(STRETCH))
     around = F.concat(F.regexp_extract(before, rf"(?s)[\p{{L}}\p{{M}}]*.{{0,{NEAR}}}$", 0), entity["value"],
                       F.regexp_extract(after, rf"(?s)^.{{0,{NEAR + 1}}}[\p{{L}}\p{{M}}]*", 0))
-    return F.array_distinct(F.regexp_extract_all(around, F.lit(NAME), F.lit(0)))
+    pattern = F.when(F.concat(before, after).rlike(r"\p{Lu}"), NAME).otherwise(WORD)
+    return F.array_distinct(F.regexp_extract_all(around, pattern, F.lit(0)))
 
 
 def _revealing(texts: DataFrame, found: DataFrame) -> DataFrame:
@@ -91,15 +99,23 @@ def _revealing(texts: DataFrame, found: DataFrame) -> DataFrame:
             .select("text_key", F.col("near.entity").alias("entity"), F.explode("near.names").alias("term")))
     pairs = stage(near.distinct().groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together"))
                   .filter(F.col("together") >= LEAST_TEXTS), "privacy_pairs")
-    held = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))))
+    held = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))
                         .alias("term"))
-    most = pairs.groupBy("term").agg(F.max("together").alias("together"))
+    # Everyday words near an identifier stand in nearly every text. Texts fall into numbered cells, and a name is in at
+    # least as many texts as cells, which are counted without moving a row for each text.
+    cell = F.pmod(F.col("text_key"), F.lit(64 * CELL_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))
+    cells = held.groupBy("term").agg(*[F.bit_or(F.when(F.floor(cell / 64) == i, bit).otherwise(0)).alias(f"_{i}")
+                                       for i in range(CELL_WORDS)])
+    least = sum((F.bit_count(f"_{i}") for i in range(CELL_WORDS)), F.lit(0))
+    most = stage(pairs.groupBy("term").agg(F.max("together").alias("together")).join(cells, "term")
+                 .filter(F.col("together") >= LEAST_SHARE * least).select("term", "together"), "privacy_candidates")
     known = held.join(most.select("term"), "term", "left_semi").distinct().groupBy("term").agg(
         F.count(F.lit(1)).alias("texts"))
     strong = stage(most.join(known, "term").filter(F.col("together") >= LEAST_SHARE * F.col("texts"))
                    .select("term"), "privacy_terms")
-    marks = held.join(strong, "term", "left_semi").groupBy(F.col("text_key").alias("_text_key")).agg(
-        F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_names"))
+    marks = stage(held.join(strong, "term", "left_semi").groupBy(F.col("text_key").alias("_text_key")).agg(
+        F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_names")), "privacy_marks")
     # Names hold letters only, so they are patterns of themselves.
     whole = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.col("_names"), F.lit(r")(?![\p{L}\p{M}])"))
     return (texts.join(marks, F.col("text_key") == F.col("_text_key")).dropDuplicates(["text_key"])

@@ -237,6 +237,15 @@ def test_copies_do_not_hide_revealing_names(spark):
     assert len(found) == 40 and all([texts[r["doc_id"]][s["start"]:s["end"]] for s in r["terms"]] == ["Marisol"] for r in found)
 
 
+@pytest.mark.parametrize("name", ["marisol", "Bo", "مريم", "मीरा"])
+def test_revealing_names_without_a_capital_or_of_two_letters(spark, name):
+    """The names and the address are made up for the test."""
+    texts = [f"{i} {name}: 10.0.0.{i // 4}" for i in range(4)] + [f"{i} {name}" for i in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in privacy.find_personal_data(docs).collect():
+        assert [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["terms"]] == [name]
+
+
 def test_near_duplicates_keep_documents_without_an_id_of_their_own(spark):
     rng = random.Random(8)
     texts = [" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(40)) for _ in range(6)]
