@@ -162,8 +162,8 @@ def upload_rejects(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 def upload_receipts(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One receipt per upload: status, stored count and ascending stored ids.
 
-    ``error`` when the whole upload is rejected, ``partial`` when some but not
-    all elements are rejected, else ``success`` (also for no or no elements).
+    ``error`` when the whole upload or every one of its elements is rejected,
+    ``partial`` when only some elements are, else ``success`` (also without elements).
     Parsed rows are still partitioned by upload, so this needs no shuffle
     when it follows :func:`parse_uploads` directly.
     """
@@ -173,8 +173,8 @@ def upload_receipts(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     receipts = parsed.groupBy("payload_id", *carry).agg(
         F.bool_or(whole).alias("_whole"), F.count_if(_is_stored()).alias("count"), F.count_if(bad).alias("_bad"),
         F.array_sort(F.collect_list(F.when(_is_stored(), row_id))).alias("ids"))
-    status = (F.when(F.col("_whole"), F.lit("error"))
-              .when((F.col("_bad") > 0) & (F.col("count") > 0), F.lit("partial"))
+    status = (F.when(F.col("_whole") | ((F.col("_bad") > 0) & (F.col("count") == 0)), F.lit("error"))
+              .when(F.col("_bad") > 0, F.lit("partial"))
               .otherwise(F.lit("success")))
     return receipts.select("payload_id", status.alias("status"), "count", "ids", *carry)
 

@@ -21,7 +21,7 @@ s AS (SELECT payload_id, count(*) FILTER (WHERE reason IS NULL) AS kept, count(*
 SELECT u.payload_id,
        CASE WHEN NOT json_valid(u.body) OR json_type(u.body) <> 'OBJECT'
                  OR (json_type(u.body, '$.devices') IS NOT NULL AND (json_type(u.body, '$.devices') <> 'ARRAY'
-                     OR json_array_length(u.body, '$.devices') > 65536)) THEN 'error'
-            WHEN coalesce(s.bad, 0) > 0 AND coalesce(s.kept, 0) > 0 THEN 'partial' ELSE 'success' END AS status,
+                     OR json_array_length(u.body, '$.devices') > 65536)) OR (s.bad > 0 AND s.kept = 0) THEN 'error'
+            WHEN s.bad > 0 THEN 'partial' ELSE 'success' END AS status,
        coalesce(s.kept, 0) AS count, coalesce(s.ids, []) AS ids
 FROM u LEFT JOIN s USING (payload_id)

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from sightline import schema
+from sightline.operators.history import sensor_health
 from sightline.plans.ingestion import run_ingest
 from sightline.session import new_output_path
 from sightline.sources import ingest
@@ -69,6 +70,18 @@ def test_whole_upload_errors(spark):
         assert receipt["status"] == "error"
 
 
+def test_upload_of_bad_elements_only_is_an_error(spark):
+    """Uploads made up for the test: only bad elements, some of them, none at all."""
+    uploads = envelopes(spark, ['{"devices":[1,{"mac_hash":null}]}', '{"devices":[1,' + BASE + "]}", '{"devices":[]}'])
+    expected = {(1, "error", 0), (2, "partial", 1), (3, "success", 0)}
+    parsed = ingest.parse_uploads(uploads)
+    assert {tuple(r)[:3] for r in ingest.upload_receipts(parsed).collect()} == expected
+    paths = run_ingest(spark, uploads, new_output_path(spark, "test_bad_elements"))
+    assert {tuple(r)[:3] for r in ingest.read_receipts(spark, paths["receipts"]).collect()} == expected
+    health = sensor_health(ingest.upload_receipts(parsed, carry=("sensor_id", "received_at"))).first()
+    assert [health[c] for c in ("uploads", "failed", "partial", "idle", "stored")] == [3, 1, 1, 1, 1]
+
+
 def test_wrong_types_and_nulls_rejected(spark):
     cases = [BASE.replace('"mac_hash":"a"', '"mac_hash":7'), BASE.replace('"name":""', '"name":null'),
              BASE.replace("0.1", '"0.1"'), BASE.replace("-40", "true"), BASE.replace("-40", '"loud"'),
