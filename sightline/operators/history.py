@@ -56,6 +56,27 @@ def device_inventory(history: DataFrame) -> DataFrame:
         normalized_name("name").alias("name"), "vendor")
 
 
+def unique_devices(history: DataFrame, windows: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Distinct devices of each sensor, and of the whole fleet (``sensor_id`` NULL), in the days that end with each day.
+
+    A device counts from a day on which it is seen until its days run out or it is seen again. So each of its days adds
+    one to the count and takes it away later, and running sums of these give all windows without counting a device twice.
+    """
+    seen = history.select("sensor_id", "mac_hash", utc_day("ts").alias("day")).distinct()
+    fleet = seen.select(F.lit(None).cast("string").alias("sensor_id"), "mac_hash", "day").distinct()
+    days = seen.where(F.col("sensor_id").isNotNull()).unionByName(fleet)
+    again = F.lead("day").over(Window.partitionBy("sensor_id", "mac_hash").orderBy("day"))
+    ends = [F.least(F.date_add("day", n), F.col("_again")) for n in windows]  # least() passes over NULL
+    zeros = lambda i: [F.lit(-1 if k == i else 0).alias(f"_{n}") for k, n in enumerate(windows)]
+    change = F.array(F.struct("day", F.lit(1).alias("_seen"), *[F.lit(1).alias(f"_{n}") for n in windows]),
+                     *[F.struct(end.alias("day"), F.lit(0).alias("_seen"), *zeros(i)) for i, end in enumerate(ends)])
+    changes = (days.withColumn("_again", again).select("sensor_id", F.explode(change).alias("_c")).select("sensor_id", "_c.*")
+               .groupBy("sensor_id", "day").agg(*[F.sum(c).alias(c) for c in ("_seen", *[f"_{n}" for n in windows])]))
+    upto = Window.partitionBy("sensor_id").orderBy("day")
+    return (changes.select("sensor_id", "day", "_seen", *[F.sum(f"_{n}").over(upto).alias(f"devices_{n}d") for n in windows])
+            .where("_seen > 0").drop("_seen"))
+
+
 def device_retention(history: DataFrame) -> DataFrame:
     """How many of the devices first seen in one week are seen in each later one; weeks start on Monday (UTC)."""
     weeks = history.select("mac_hash", F.trunc(utc_day("ts"), "week").alias("week")).distinct()

@@ -2,7 +2,7 @@
 
 ``sightings`` is the fact table: one row per device seen once by a sensor.
 Its layout is the current one; ``sightings_v1`` is the first layout, still
-found in old dumps. ``uploads`` holds raw sensor envelopes. The others are
+found in old dumps. ``gate_sightings`` come from sensors along walkways. ``uploads`` holds raw sensor envelopes. The others are
 small dictionaries and control tables used for enrichment.
 """
 
@@ -88,6 +88,16 @@ RECEIPTS = StructType([
     StructField("ids", ArrayType(LongType())),
 ])
 
+GATE_SIGHTINGS = StructType([
+    StructField("id", LongType()),
+    StructField("mac_hash", StringType()),
+    StructField("rssi", IntegerType()),
+    StructField("ts", TimestampType()),
+    StructField("name", StringType()),
+    StructField("service_uuid", StringType()),
+    StructField("sensor_id", StringType()),
+])
+
 TABLES = {
     "sightings": SIGHTINGS,
     "sightings_v1": SIGHTINGS_V1,
@@ -97,10 +107,11 @@ TABLES = {
     "registry_lines": REGISTRY_LINES,
     "threshold_changes": THRESHOLD_CHANGES,
     "motion_labels": MOTION_LABELS,
+    "gate_sightings": GATE_SIGHTINGS,
 }
 
 __all__ = [
     "SIGHTINGS", "SIGHTING_COLUMNS", "SIGHTINGS_V1", "UPLOADS", "DEVICE_NAMES",
     "ENVIRONMENT_RULES", "REGISTRY_LINES", "THRESHOLD_CHANGES", "MOTION_LABELS",
-    "REJECTS", "RECEIPTS", "TABLES",
+    "GATE_SIGHTINGS", "REJECTS", "RECEIPTS", "TABLES",
 ]

@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sightline import schema
 from sightline.functions.time import utc_day
+from sightline.session import new_output_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -52,6 +53,16 @@ def read_sightings(spark: SparkSession, path: str, extra_columns: tuple[str, ...
     return df.select(*schema.SIGHTING_COLUMNS, *extra_columns)
 
 
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back.
+
+    What follows starts from the written rows: they are worked out once, and lost executors don't matter.
+    """
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None while nothing has been written there."""
     try:

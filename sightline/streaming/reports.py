@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.device import normalized_name
+from sightline.functions.time import plus_seconds
 
 LATENESS = "30 seconds"
 
@@ -73,6 +74,20 @@ def presence_sessions_stream(stream: DataFrame, threshold: int = -80, hold_secon
             .select("sensor_id", F.col("s.start").alias("start_ts"), F.col("s.end").alias("end_ts"), "count"))
 
 
+def silent_sensors_stream(uploads: DataFrame, silence_seconds: int = 600, lateness: str = "30 minutes") -> DataFrame:
+    """An alarm for each sensor that sends nothing for longer than ``silence_seconds``.
+
+    A sensor's uploads form a session that stays open while none is missing. The session closes, and gives the alarm, once
+    the other sensors' uploads show that the time has run out; an upload within ``lateness`` still fills the gap.
+    """
+    # An upload exactly at the end of the waiting time is still in time.
+    session = F.session_window("received_at", f"{silence_seconds} seconds 1 microsecond")
+    last = F.max("received_at")
+    return (uploads.withWatermark("received_at", lateness).groupBy("sensor_id", session.alias("s"))
+            .agg(last.alias("last_upload"), plus_seconds(last, silence_seconds).alias("alarm_at"))
+            .select("sensor_id", "last_upload", "alarm_at"))
+
+
 def scan_snapshots_stream(stream: DataFrame, width_seconds: int = 5, lateness: str = LATENESS) -> DataFrame:
     """First reading per sensor, scan and device, emitted once the scan has closed."""
     first = F.min(F.struct("ts", "id", "rssi", "name")).alias("first")

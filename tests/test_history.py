@@ -1,6 +1,7 @@
 """Reports over the whole history, on small rows made up for the tests and against plain Python."""
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -90,3 +91,29 @@ def test_sensor_health_against_python(spark, data_root):
                          sum(t["status"] == "success" and t["count"] == 0 for t in told),
                          sum(t["count"] for t in told), max(gaps, default=None)))
     assert_same_rows(jobs.sensor_health_job(spark, tables), expected)
+
+
+def expected_unique(rows):
+    seen = defaultdict(lambda: defaultdict(set))
+    for r in rows:
+        for sensor in {None, r["sensor_id"]}:
+            seen[sensor][r["ts"].date()].add(r["mac_hash"])
+    within = lambda days, last, n: set().union(*[own for day, own in days.items() if 0 <= (last - day).days < n])
+    return [(sensor, day, *[len(within(days, day, n)) for n in (1, 7, 28)]) for sensor, days in seen.items() for day in days]
+
+
+def test_unique_devices(spark, built):
+    rng = random.Random(3)
+    rows = seen(spark, *[(f"d{rng.randrange(12)}", rng.randrange(0, 90), -50, "", None, rng.choice(["s1", "s2", "", None]), "")
+                         for _ in range(150)])
+    for table in (rows, rows.unionByName(rows), built[0], rows.limit(0)):
+        assert_same_rows(history.unique_devices(table), expected_unique(table.collect()))
+
+
+def test_reports_read_a_history_built_before(spark, data_root, tmp_path):
+    tables, folder = f"{data_root}/odd", f"{tmp_path}/history"
+    rows = jobs.build_history_job(spark, tables, history_dir=folder)
+    for job, report in ((jobs.device_inventory_job, history.device_inventory), (jobs.device_retention_job, history.device_retention),
+                        (jobs.environment_comparison_job, history.environment_comparison),
+                        (jobs.unique_devices_job, history.unique_devices)):
+        assert_same_rows(job(spark, f"{tmp_path}/no tables are read", folder), report(rows))

@@ -87,3 +87,18 @@ def test_range_with_text_bounds(spark):
     got = filters.sightings_in_range(ten_sightings(spark), "2025-04-21 10:00:05", "2025-04-21T10:01:00+00:00")
     assert got.count() == 4
     assert got.where(F.col("ts") > F.lit("2025-04-21 10:01:00").cast("timestamp")).count() == 0
+
+
+def test_silent_sensors(spark):
+    """Made-up uploads that arrive in three batches, one of them late enough to look like a silence at first."""
+    root = new_output_path(spark, "test_silent")
+    at = lambda minutes: dt.datetime(2025, 4, 21, 10, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    upload = lambda i, sensor, minutes: (i, sensor, at(minutes), "no document")
+    batches = [[upload(1, "a", 0), upload(2, "b", 0), upload(3, "a", 10), upload(3, "a", 10), upload(4, "b", 10.001)],
+               [upload(5, "a", 28)], [upload(6, "a", 19), upload(7, "c", 200)]]
+    for batch in batches:
+        spark.createDataFrame(batch, schema.UPLOADS).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        jobs.start_append(live.silent_sensors_stream(file_stream(spark, f"{root}/feed", "uploads")), f"{root}/sink",
+                          f"{root}/chk", available_now=True).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{root}/sink"), [
+        (s, at(m), at(m + 10)) for s, m in (("a", 28), ("b", 0), ("b", 10.001))])
