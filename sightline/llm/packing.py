@@ -27,37 +27,71 @@ SEQUENCE = 2048
 #: The id that ends every document.
 END = 1
 TOKENIZER = "word_bpe_49k.json"
-#: Tokens packed together, and words whose ids a worker remembers.
-BUFFER_TOKENS, REMEMBERED_WORDS = 4_000_000, 400_000
+#: Tokens packed together, and pieces of text whose ids a worker remembers at least.
+BUFFER_TOKENS, REMEMBERED_PIECES = 4_000_000, 300_000
 #: Lengths are matched in steps of this many tokens, rounded up.
 STEP = 16
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 _WORDS = re.compile("[^\x20\x09-\x0D]+")
+#: Words, with the full stops and commas behind a run of letters and digits apart.
+_PIECES = re.compile(r"[^\W_]++(?=[.,]*+(?:[\x20\x09-\x0D]|\Z))|[^\x20\x09-\x0D]+")
 
 
 class Words:
-    """Token ids word by word, as little-endian 32-bit integers.
+    """Token ids piece by piece, as little-endian 32-bit integers.
 
-    The tokenizer never joins characters across white space, so a text's ids are
-    its words' ids in a row, and a word seen before need not be tokenised again.
+    The tokenizer makes a text lower-case and never joins characters across white
+    space, nor letters to the full stops and commas that end a word. So a text's
+    ids are its pieces' ids in a row, and a piece seen before need not be
+    tokenised again.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        size = self.tokenizer.get_vocab_size()
+        self.ends_run = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def _each(self, pieces: list[str]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
+
+    def _letters(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that are one run of letters each: of many in one text, which is cut where runs end."""
+        found: list[bytes] = []
+        lines = [pieces[i:i + 500] for i in range(0, len(pieces), 500)]
+        for line, coded in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(coded.ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.ends_run[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            # A letter can become a letter and a mark, which are two runs.
+            found += [data[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(line) else self._each(line)
+        return found
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of ``pieces``. When too many are known, those not seen lately go."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known, self.before = {}, self.known
+        new = pieces - self.known.keys()
+        if seen := new & self.before.keys():
+            self.known.update(zip(seen, map(self.before.__getitem__, seen)))
+            new -= seen
+        letters = [p for p in new if p.isalpha()]
+        others = list(new.difference(letters))
+        self.known.update(zip(letters, self._letters(letters)))
+        self.known.update(zip(others, self._each(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [_WORDS.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list({w for ws in words for w in ws} - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        # The strings of special tokens are told apart by case, and a capital sigma has two lower-case forms.
+        pieces = [_WORDS.findall(t) if "<|" in t or "\u03a3" in t else _PIECES.findall(t.lower()) for t in texts]
+        self._learn(set().union(*pieces))
         end = np.array([END], dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, ws)) + end for ws in words]
+        return [b"".join(map(self.known.__getitem__, ps)) + end for ps in pieces]
 
 
 @functools.lru_cache(maxsize=1)
@@ -75,17 +109,27 @@ def fillings(steps: int) -> np.ndarray:
     return uses[1:]  # a length of 0 stands for a shorter way
 
 
-def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The x >= 0 for which ``a @ x`` is nearest to ``b``, by the active-set method."""
+@functools.lru_cache(maxsize=1)
+def _products(steps: int) -> np.ndarray:
+    uses = fillings(steps)
+    return uses.T @ uses
+
+
+def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, products: np.ndarray | None = None) -> np.ndarray:
+    """The x >= 0 for which ``a @ x`` is nearest to ``b``, by the active-set method; ``products`` is ``a.T @ a``."""
+    products = a.T @ a if products is None else products
+    wanted = a.T @ b
     x, free = np.zeros(a.shape[1]), np.zeros(a.shape[1], dtype=bool)
     for _ in range(3 * a.shape[0]):
-        gain = np.where(free, -np.inf, a.T @ (b - a @ x))
+        at = np.flatnonzero(free)
+        gain = np.where(free, -np.inf, wanted - x[at] @ products[at])
         if gain.max() <= 1e-6 * max(1, b.max()):
             break
+        # What still gains is independent of the columns in use, so theirs and its products can be solved.
         free[gain.argmax()] = True
         while True:
             at = np.flatnonzero(free)
-            best = np.linalg.lstsq(a[:, at], b, rcond=None)[0]
+            best = np.linalg.solve(products[np.ix_(at, at)], wanted[at])
             if not len(at) or best.min() > 1e-9:
                 x[:] = 0
                 x[at] = best
@@ -108,8 +152,8 @@ def pack(lengths: list[int], window: int = SEQUENCE, step: int = STEP) -> list[t
             sequences += 1
         if n % window:
             ends[-(-(n % window) // step)].append(i)
-    uses = fillings(len(ends) - 1)
-    repeats = np.floor(nonnegative_least_squares(uses, np.array([len(e) for e in ends[1:]], dtype=float)) + 1e-6)
+    uses, histogram = fillings(len(ends) - 1), np.array([len(e) for e in ends[1:]], dtype=float)
+    repeats = np.floor(nonnegative_least_squares(uses, histogram, _products(len(ends) - 1)) + 1e-6)
     gaps: list[tuple[int, int]] = []
     for way in np.argsort(-repeats, kind="stable")[:int((repeats > 0).sum())]:
         need = [(k + 1, int(uses[k, way])) for k in np.flatnonzero(uses[:, way])]
