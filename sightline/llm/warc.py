@@ -41,6 +41,25 @@ _RECORDS = ("page_id long, url string, record_type string, payload binary, paylo
             "payload_digest string, refers_to long")
 
 
+#: Spark's names of shared stores, and what Arrow calls them.
+STORES = {"s3a://": "s3://", "s3n://": "s3://", "wasb://": "abfs://", "wasbs://": "abfss://", "dbfs:/": "/dbfs/"}
+
+
+def arrow_path(folder: str) -> str:
+    """A folder that Spark can use, as Arrow names it."""
+    for ours, theirs in STORES.items():
+        if folder.startswith(ours):
+            return theirs + folder[len(ours):].lstrip("/")
+    return folder
+
+
+def _store(folder: str) -> tuple[FileSystem, str]:
+    try:
+        return FileSystem.from_uri(arrow_path(folder))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"an archive can't be kept in {folder}: Arrow doesn't know this kind of store") from error
+
+
 def url_key(url: str | None) -> str:
     """The URL with its host reversed: ``com,example,www)/path``."""
     if url is None:
@@ -108,7 +127,7 @@ def _gzip(data: bytes) -> bytes:
 
 def _write_records(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     """Write a partition's records to a file of its own; yield where each one is."""
-    store, path = FileSystem.from_uri(folder)
+    store, path = _store(folder)
     file, position = f"{uuid.uuid4().hex}.warc.gz", 0
     with store.open_output_stream(f"{path}/{file}", compression=None) as out:
         for batch in batches:
@@ -125,7 +144,7 @@ def _write_records(batches: Iterator[pa.RecordBatch], folder: str, date: str) ->
 
 def _write_index(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write a partition's sorted lines in compressed blocks, then their directory; yield the first line."""
-    store, path = FileSystem.from_uri(folder)
+    store, path = _store(folder)
     file, position, lines, directory = f"{uuid.uuid4().hex}.cdx.gz", 0, [], []
     with store.open_output_stream(f"{path}/{file}", compression=None) as out:
         def write_block() -> None:
@@ -158,7 +177,8 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     again writes new files; the index names only those of the tasks that finished.
     """
     spark = pages.sparkSession
-    FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
+    store, path = _store(folder)
+    store.create_dir(path, recursive=True)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     read = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     first = (read.filter(F.octet_length("payload") >= LEAST_REVISIT).groupBy(F.col("digest").alias("_digest"))
@@ -176,7 +196,7 @@ class _Archive:
     """Reads captures of one archive; keeps the directory and block used last."""
 
     def __init__(self, folder: str, index: list[tuple[str, str, int, int]]):
-        self.store, self.path = FileSystem.from_uri(folder)
+        self.store, self.path = _store(folder)
         self.index, self.starts = index, [i[0] for i in index]
         self.file = functools.lru_cache(16)(lambda name: self.store.open_input_file(f"{self.path}/{name}"))
         self.lines = functools.lru_cache(4)(self._lines)

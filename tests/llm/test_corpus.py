@@ -188,6 +188,14 @@ def test_archive_round_trip(spark):
     assert warc.read_captures(unknown, folder, index).count() == 0
 
 
+def test_archives_in_shared_stores(spark):
+    assert [warc.arrow_path(p) for p in ("s3a://b/x", "dbfs:/x/y", "dbfs:///x", "file:///x", "hdfs://n/x", "/x")] == [
+        "s3://b/x", "/dbfs/x/y", "/dbfs/x", "file:///x", "hdfs://n/x", "/x"]
+    pages = spark.createDataFrame([(1, "http://example.org", "")], "page_id long, url string, html string")
+    with pytest.raises(ValueError, match="ftp://x/y"):
+        warc.write_archive(pages, "ftp://x/y")
+
+
 def test_chats_keep_the_longest_snapshot(spark):
     """Conversations made up for the test."""
     turns = ["hi", "hello <|im_end|>", "bye"]
