@@ -60,7 +60,7 @@ def presence_sessions(df: DataFrame, threshold: int = -80, hold_seconds: int = 5
     per (sensor, minute) in parallel, then partial sessions that touch across
     a minute boundary are stitched per sensor, so a busy sensor (or the NULL
     sensor of old rows) never funnels all its sightings through one task;
-    the stitching step sees at most one partial session per sensor-minute.
+    the stitching step sees only the few sessions that fit into each sensor's minutes.
     """
     hold = f"{hold_seconds} seconds"
     partial = (df.where(F.col("rssi") >= F.lit(threshold))

@@ -58,7 +58,7 @@ def merge_legacy_sightings_job(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     target = new_output_path(spark, "merge_legacy_sightings")
     write_sightings(read_table(spark, tables_dir, "sightings"), target)
-    upgraded = legacy.upgrade_sightings(read_table(spark, tables_dir, "sightings_v1"), cluster_by_day=True)
+    upgraded = legacy.upgrade_sightings(read_table(spark, tables_dir, "sightings_v1"))  # the merge deals rows by day
     legacy.merge_legacy(spark, target, upgraded, new_output_path(spark, "merge_legacy_staging"))
     return read_sightings(spark, target)
 
