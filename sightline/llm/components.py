@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from sightline.llm.staging import stage
 
 
+#: Parts into which the neighbours of a node are dealt when they meet the least of them.
+SALTS = 8
+
+
 def _least_neighbour(edges: DataFrame) -> DataFrame:
-    """Edges (u, v) with the least of ``u`` and its neighbours as ``m``."""
+    """Edges (u, v) with the least of ``u`` and its neighbours as ``m``.
+
+    The least one is a single value for each node, so it is sent to several parts, and the centre of a large star
+    does not gather all its neighbours in one task.
+    """
     least = edges.groupBy(F.col("u").alias("_u")).agg(F.min("v").alias("_v"))
-    return edges.join(least, F.col("u") == F.col("_u")).select("u", "v", F.least("u", "_v").alias("m"))
+    least = least.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = (F.col("u") == F.col("_u")) & (F.pmod(F.hash("v"), F.lit(SALTS)) == F.col("_salt"))
+    return edges.join(least, same).select("u", "v", F.least("u", "_v").alias("m"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
