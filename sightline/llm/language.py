@@ -1,15 +1,17 @@
 """Language identification by prediction by partial matching (PPM).
 
-Each language has a tree of byte contexts of up to two bytes, with the counts
+Each language has a tree of byte contexts of up to ``ORDER`` bytes, with the counts
 of the bytes that followed. A byte costs its share in the longest context that
 has seen it, and an escape for each longer context that has not. The counts are
-frozen after training, so the costs of all contexts are worked out once, and a
-text's exact code length in a language is a sum of table entries. The language
-that codes the text shortest wins.
+frozen after training, so each tree is kept as a sorted table of what its entries
+cost, and a text's exact code length in a language is a sum of table entries. The
+language that codes the text shortest wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,68 +21,127 @@ from sightline.llm.staging import table
 
 #: Documents read per language when training; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 400
-#: Bytes that the trees tell apart, the most frequent ones; all others share one symbol.
-SYMBOLS = 112
+#: No further document is read for a language once those before it hold this many bytes.
+TRAINING_BYTES = 4 << 20
+#: Bytes in the longest contexts.
+ORDER = 4
+#: A context enters the tree when it has been seen this often.
+LEAST_SEEN = 2
 #: What is returned for a text without letters.
 UNDETERMINED = "und"
 #: Every text is coded as if it followed these bytes.
-LEAD = b"\n\n"
-#: Bytes scored at a time.
+LEAD = b"\n" * ORDER
+#: Bytes counted or scored at a time; a text's number among those of a window fits into 20 bits.
 WINDOW = 1 << 20
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Each byte and the ``ORDER`` bytes before it as one number, the nearest bytes highest.
+
+    In this order a sequence's neighbours share its shorter contexts, so lookups of sorted sequences stay close together.
+    """
+    codes = np.zeros(len(data) - ORDER, dtype=np.int64)
+    for k in range(ORDER + 1):
+        codes |= data[k:len(codes) + k].astype(np.int64) << 8 * k
+    return codes
+
+
+def _seen(grams: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the last byte of ``grams`` after the ``length`` bytes before it."""
+    return length << 49 | grams >> 8 * (ORDER - length)
+
+
+def _escapes(grams: np.ndarray, length: int) -> np.ndarray:
+    """Keys of an escape after the ``length`` bytes before the last one of ``grams``."""
+    return length << 49 | 1 << 48 | (grams & ((1 << 8 * ORDER) - 1)) >> 8 * (ORDER - length)
+
+
+class ContextTree:
+    """What each byte, or an escape, costs after each context: sorted keys and their bits."""
+
+    def __init__(self, keys: np.ndarray, bits: np.ndarray):
+        self.keys, self.bits = keys, bits
+
+    @classmethod
+    def grown(cls, grams: np.ndarray, n: np.ndarray) -> ContextTree:
+        """The tree of a language in which each of ``grams`` occurs ``n`` times."""
+        keys, bits = [], []
+        for length in range(ORDER + 1):
+            seen, first, at = np.unique(_seen(grams, length), return_index=True, return_inverse=True)
+            counts = np.bincount(at, n)
+            contexts, own = np.unique(_escapes(grams[first], length), return_inverse=True)
+            total, kinds = np.bincount(own, counts), np.bincount(own)
+            known = total >= (LEAST_SEEN if length else 1)
+            keys += [contexts[known], seen[known[own]]]
+            bits += [-np.log2(kinds / (total + kinds))[known], -np.log2(counts / (total + kinds)[own])[known[own]]]
+        keys, bits = np.concatenate(keys), np.concatenate(bits)
+        order = np.argsort(keys)
+        return cls(keys[order], bits[order].astype(np.float32))
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, np.where(found, self.bits[at], 0)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each of ``grams`` after those before it."""
+        costs, left = np.zeros(len(grams)), np.arange(len(grams))
+        for length in range(ORDER, -1, -1):
+            found, bits = self._find(_seen(grams[left], length))
+            costs[left] += bits
+            left = left[~found]
+            costs[left] += self._find(_escapes(grams[left], length))[1]
+        costs[left] += 8  # a byte that the language never showed
+        return costs
+
+
 class LanguageModel:
-    """Bits per byte after each two-byte context, a column for each language."""
+    """The context tree of each language."""
 
-    def __init__(self, languages: list[str], symbol: np.ndarray, bits: np.ndarray):
-        self.languages, self.symbol, self.bits = languages, symbol, bits
+    def __init__(self, trees: dict[str, ContextTree]):
+        self.languages, self.trees = list(trees), list(trees.values())
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each text."""
         data = np.frombuffer(b"".join(LEAD + t for t in texts), dtype=np.uint8)
-        starts = np.cumsum([0] + [len(LEAD) + len(t) for t in texts])
+        ends = np.cumsum([len(LEAD) + len(t) for t in texts])
         totals = np.zeros((len(texts), len(self.languages)))
-        size = int(self.symbol.max()) + 1
-        for a in range(0, len(data), WINDOW):
+        for a in range(ORDER, len(data), WINDOW):
             b = min(a + WINDOW, len(data))
-            s = self.symbol[data[max(a - 2, 0):b]]
-            cost = np.zeros((b - a, len(self.languages)), dtype=np.float32)
-            cost[len(s) and b - a - (len(s) - 2):] = self.bits[(s[:-2] * size + s[1:-1]) * size + s[2:]]
-            first, last = np.searchsorted(starts, [a, b - 1], side="right") - 1
-            cuts = np.maximum(starts[first:last + 1], a) - a
-            for i in range(len(LEAD)):  # the lead itself costs nothing
-                at = starts[first:last + 1] + i - a
-                cost[at[(at >= 0) & (at < b - a)]] = 0
-            totals[first:last + 1] += np.add.reduceat(cost, cuts, axis=0, dtype=np.float64)
+            first, last = np.searchsorted(ends, [a, b - 1], side="right")
+            text = np.repeat(np.arange(last - first + 1), np.diff(np.minimum(ends[first:last + 1], b), prepend=a))
+            grams = _grams(data[a - ORDER:b]) << 20 | text
+            leads = (ends[max(first - 1, 0):last, None] + np.arange(ORDER)).ravel() - a
+            grams = np.sort(np.delete(grams, leads[(leads >= 0) & (leads < b - a)]))  # the lead itself costs nothing
+            # Few sequences make up most of a text, so each is looked up once.
+            text, grams = grams & ((1 << 20) - 1), grams >> 20
+            new = np.flatnonzero(np.diff(grams, prepend=-1))
+            times = np.diff(new, append=len(grams))
+            for i, tree in enumerate(self.trees):
+                totals[first:last + 1, i] += np.bincount(text, np.repeat(tree.costs(grams[new]), times), last - first + 1)
         return totals
 
 
-def _context_counts(batches):
-    """Counts of each three-byte sequence per language."""
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte sequence occurs in each text."""
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            b = np.frombuffer(LEAD + text, dtype=np.uint8).astype(np.int32)
-            codes, counts = np.unique((b[:-2] << 16) | (b[1:-1] << 8) | b[2:], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "code": codes.astype(np.int32),
-                                              "n": counts.astype(np.int64)})
+            data = np.frombuffer(LEAD + text, dtype=np.uint8)
+            for a in range(0, len(text), WINDOW):
+                grams, n = np.unique(_grams(data[a:a + WINDOW + ORDER]), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": grams, "n": n.astype(np.int64)})
 
 
-def _costs(counts: np.ndarray) -> np.ndarray:
-    """Bits of each symbol after each two-symbol context; ``counts`` has an axis for each symbol."""
-    size = counts.shape[0]
-    share = np.full(size, 1 / 256)
-    for seen in (counts.sum((0, 1)), counts.sum(0), counts):
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
-        share = np.where(seen > 0, seen / np.maximum(total + kinds, 1), escape * share)
-    return -np.log2(share).reshape(-1)
+def _grow(counts: pa.Table) -> pa.Table:
+    tree = ContextTree.grown(counts["gram"].to_numpy(), counts["n"].to_numpy())
+    return pa.table({"lang": counts["lang"][:1], "keys": [tree.keys], "bits": [tree.bits]})
 
 
 def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn the languages in ``lang`` from at most ``per_language`` rows of each.
+    """Learn the languages in ``lang`` from at most ``per_language`` rows of each, or about ``TRAINING_BYTES``.
 
     Rows without a language are passed over; rows that share an id are chosen together. Without any labelled row the model
-    knows no language.
+    knows no language. A tree's size follows the different byte sequences in its language's sample.
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     # Ids are ranked without their texts, so only the chosen texts are moved; the choice is bounded by ``per_language``.
@@ -88,30 +149,21 @@ def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Langua
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
     first = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= (2 * per_language + 100) / F.col("_rows")
-    chosen = (known.select("doc_id", "lang").join(F.broadcast(rows), "lang").filter(first)
-              .withColumn("_rank", F.row_number().over(order))
-              .filter(F.col("_rank") <= per_language)
+    earlier = F.sum("_bytes").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = (known.select("doc_id", "lang", F.octet_length("text").cast("long").alias("_bytes"))
+              .join(F.broadcast(rows), "lang").filter(first)
+              .withColumns({"_rank": F.row_number().over(order), "_earlier": F.coalesce(earlier, F.lit(0))})
+              .filter((F.col("_rank") <= per_language) & (F.col("_earlier") < TRAINING_BYTES))
               .select(F.col("doc_id").alias("_doc_id"), F.col("lang").alias("_lang")).distinct())
     sample = (known.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("lang") == F.col("_lang")),
                          "left_semi")
               .select("lang", F.encode(F.lower("text"), "UTF-8").alias("text")))
-    found = (sample.mapInArrow(_context_counts, "lang string, code int, n long")
-             .groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow())
-    code, n = found["code"].to_numpy(), found["n"].to_numpy()
-    names = np.array(found["lang"].to_pylist(), dtype=object)
-    languages = sorted(set(names))
-    frequent = np.argsort(-np.bincount(code & 255, weights=n, minlength=256), kind="stable")[:SYMBOLS]
-    symbol = np.full(256, SYMBOLS, dtype=np.int32)
-    symbol[frequent] = np.arange(len(frequent))
-    size = SYMBOLS + 1
-    bits = np.zeros((size ** 3, len(languages)), dtype=np.float32)
-    for i, lang in enumerate(languages):
-        own = names == lang
-        at = (symbol[code[own] >> 16], symbol[(code[own] >> 8) & 255], symbol[code[own] & 255])
-        counts = np.zeros((size, size, size))
-        np.add.at(counts, at, n[own])
-        bits[:, i] = _costs(counts)
-    return LanguageModel(languages, symbol, bits)
+    trees = (sample.mapInArrow(_gram_counts, "lang string, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+             .groupBy("lang").applyInArrow(_grow, "lang string, keys array<long>, bits array<float>").toArrow())
+    found = {lang: ContextTree(keys.values.to_numpy(), bits.values.to_numpy())
+             for lang, keys, bits in zip(trees["lang"].to_pylist(), trees["keys"], trees["bits"])}
+    return LanguageModel(dict(sorted(found.items())))
 
 
 def _predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
