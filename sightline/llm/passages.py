@@ -8,7 +8,8 @@ found without comparing documents, and without shuffling all of them:
    sets the cells of a fixed-size filter that at least two stretches hit.
 2. A second pass returns only the stretches whose mark may repeat. Equal stretches are
    counted whole.
-3. Where stretches with one mark differ, a third pass counts their single windows.
+3. Where stretches with one mark differ, a third pass counts their single windows,
+   each known by its mark and its own hash.
 
 Everything is counted before it is brought together, so a passage in a third of all
 documents makes no large group.
@@ -32,6 +33,8 @@ WINDOW = 35
 MARK = 20
 #: Cells of the filter, one bit each: 32 MB wherever it is sent.
 FILTER_CELLS = 1 << 28
+#: Two hashes that tell rows apart, also those that share an id or have none.
+ROW = ["row", "row_check"]
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -66,12 +69,12 @@ def _filter(cells: DataFrame) -> np.ndarray:
 
 
 def _marked(words: DataFrame, bitmap: np.ndarray, with_windows: bool) -> DataFrame:
-    """Stretches whose mark is in the filter, with a key for their whole text and perhaps their windows' hashes."""
+    """Stretches whose mark is in the filter, with a key for all their words and perhaps their windows' hashes."""
     shared = words.sparkSession.sparkContext.broadcast(bitmap)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch["doc_id"], batch["words"].to_pylist()
+            texts = batch["words"].to_pylist()
             for a, b in chunks(texts):
                 text, start, mark, first, windows = stretches(texts[a:b])
                 cell = (mark % np.uint64(FILTER_CELLS)).astype(np.int64)
@@ -79,8 +82,10 @@ def _marked(words: DataFrame, bitmap: np.ndarray, with_windows: bool) -> DataFra
                 keep = np.flatnonzero((shared.value[cell >> 6] >> (cell & 63)) & 1)
                 last = first[keep] + size[keep] - 1
                 key = mixed(windows[first[keep]] * np.uint64(3) + mixed(windows[last] + size[keep].astype(np.uint64)))
-                columns = {"doc_id": ids.take(pa.array(a + text[keep])), "start": start[keep], "size": size[keep],
-                           "mark": mark[keep].view(np.int64), "key": key.view(np.int64)}
+                own = pa.array(a + text[keep])
+                columns = {name: batch[name].take(own) for name in ROW}
+                columns |= {"start": start[keep], "size": size[keep], "mark": mark[keep].view(np.int64),
+                            "key": key.view(np.int64)}
                 if with_windows:
                     ends = np.concatenate(([0], np.cumsum(size[keep])))
                     inside = np.arange(ends[-1]) + np.repeat(first[keep] - ends[:-1], size[keep])
@@ -88,16 +93,16 @@ def _marked(words: DataFrame, bitmap: np.ndarray, with_windows: bool) -> DataFra
                                                                   pa.array(windows[inside].view(np.int64)))
                 yield pa.RecordBatch.from_pydict(columns)
 
-    columns = "doc_id long, start long, size long, mark long, key long" + ", windows array<long>" * with_windows
+    columns = "row long, row_check long, start long, size long, mark long, key long" + ", windows array<long>" * with_windows
     return words.mapInArrow(found, columns)
 
 
 def repeated_spans(words: DataFrame) -> DataFrame:
-    """Spans of words covered by repeated windows: ``doc_id`` and ``spans``, an array of start and end."""
-    hit = words.mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1")
+    """Spans of words covered by repeated windows: the keys of the row and ``spans``, an array of start and end."""
+    hit = words.select("words").mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1")
     suspects = stage(_marked(words, _filter(hit), False), "passage_stretches")
     kinds = stage(suspects.groupBy("mark", "key").agg(F.count(F.lit(1)).alias("n")), "passage_kinds")
-    whole = suspects.join(kinds.filter("n > 1"), ["mark", "key"], "left_semi").select("doc_id", "start", "size")
+    whole = suspects.join(kinds.filter("n > 1"), ["mark", "key"], "left_semi").select(*ROW, "start", "size")
 
     varied = kinds.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("mark")
     cells = varied.select(F.col("mark").bitwiseAND(F.lit(FILTER_CELLS - 1)).alias("cell"))
@@ -105,12 +110,12 @@ def repeated_spans(words: DataFrame) -> DataFrame:
                    "passage_windows")
     # Of equal stretches one stands for all when single windows are counted.
     repeated = (single.groupBy("mark", "key").agg(F.first("windows").alias("windows"))
-                .select(F.explode("windows").alias("window")).groupBy("window").count().filter("count > 1"))
-    part = (single.filter("n = 1").select("doc_id", "start", F.posexplode("windows").alias("i", "window"))
-            .join(repeated, "window", "left_semi")
-            .select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("size")))
+                .select("mark", F.explode("windows").alias("window")).groupBy("mark", "window").count().filter("count > 1"))
+    part = (single.filter("n = 1").select(*ROW, "start", "mark", F.posexplode("windows").alias("i", "window"))
+            .join(repeated, ["mark", "window"], "left_semi")
+            .select(*ROW, (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("size")))
     span = F.struct("start", (F.col("start") + F.col("size") + WINDOW - 1).alias("end"))
-    return stage(whole.unionByName(part).groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "passage_spans")
+    return stage(whole.unionByName(part).groupBy(*ROW).agg(F.collect_set(span).alias("spans")), "passage_spans")
 
 
 @F.arrow_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()),
@@ -137,13 +142,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     All occurrences go, the first too; windows are judged on the input. Returns one
     row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the words
-    that stay, joined by single spaces. A null text has no words. Ids should be
-    distinct: rows that share one lose what either repeats. Other columns are
-    ignored; an empty table gives an empty result.
+    that stay, joined by single spaces. A null text has no words. Rows that repeat an
+    id or have none are documents of their own. Other columns are ignored; an empty
+    table gives an empty result.
     """
-    words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_words(F.col("text")).alias("words"))
-    spans = repeated_spans(words).withColumnRenamed("doc_id", "_doc_id")
-    return (words.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
+    words = words.withColumns({"row": F.xxhash64("doc_id", "words"), "row_check": F.xxhash64(F.lit(1), "words")})
+    return (words.join(repeated_spans(words.drop("doc_id")), ROW, "left")
             .select("doc_id", _without("words", "spans").alias("left")).select("doc_id", "left.*"))
 
 

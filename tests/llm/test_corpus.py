@@ -92,6 +92,18 @@ def test_repeated_passages(rows, docs, none):
     assert passages.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_of_rows_without_an_id_of_their_own(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("abcdef", k=6)) for _ in range(n))
+    passage, copied = prose(40), prose(60)
+    rows = [(None, prose(5) + " " + passage), (None, prose(70)), (7, passage + " " + prose(9)), (7, prose(80)), (8, copied),
+            (8, copied), (None, copied), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.remove_repeated_passages(docs).collect()
+    left = [(t or "").replace(passage, "").replace(copied, "").strip() for _, t in rows]
+    assert sorted((str(r["doc_id"]), r["text"]) for r in found) == sorted((str(i), t) for (i, _), t in zip(rows, left))
+
+
 def test_mixing_meets_targets(rows, docs, none):
     found = mixing.mix_sources(docs, block=64).collect()
     sizes, sources = {i: len(words(t)) for i, t, *_ in rows}, {r[0]: r[3] for r in rows}
