@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sightline import schema
 from sightline.functions.time import utc_day
-from sightline.sources.tables import read_existing, write_sightings
+from sightline.sources.tables import read_existing, write_by_day, write_sightings
 
 #: Most elements one upload may carry; larger uploads are rejected whole.
 MAX_ELEMENTS = 65536
@@ -198,10 +198,6 @@ def _new_rows(df: DataFrame, path: str, keys: list[str], days: list, lo: int, hi
     return df.join(stored, same, "left_anti").repartitionByRange("day", keys[0])
 
 
-def _append(df: DataFrame, path: str) -> None:
-    df.sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(path)
-
-
 def ingest(spark: SparkSession, envelopes: DataFrame, sightings_path: str, rejects_path: str,
            receipts_path: str) -> None:
     """Parse uploads once, then append stored rows, rejects and receipts.
@@ -225,8 +221,8 @@ def ingest(spark: SparkSession, envelopes: DataFrame, sightings_path: str, rejec
             rejects = _new_rows(rejects, rejects_path, ["payload_id", "pos"], days, lo, hi)
             receipts = _new_rows(receipts, receipts_path, ["payload_id"], days, lo, hi)
         write_sightings(sightings, sightings_path, mode="append")
-        _append(rejects, rejects_path)
-        _append(receipts, receipts_path)
+        write_by_day(rejects, rejects_path, mode="append")
+        write_by_day(receipts, receipts_path, mode="append")
     finally:
         parsed.unpersist()
 

@@ -19,6 +19,11 @@ from sightline import schema
 from sightline.functions.time import utc_day
 from sightline.session import new_output_path
 
+#: Days that a task writes side by side; each takes a few MB.
+OPEN_DAYS = 16
+#: Sightings take some ten bytes each in a file and hundreds in memory, so a task that writes them reads 16 MB at most.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS), "spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -78,14 +83,26 @@ def with_day(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     return df.withColumn("day", utc_day(ts_col))
 
 
-def write_sightings(df: DataFrame, path: str, mode: str = "errorifexists",
-                    extra_columns: tuple[str, ...] = ()) -> None:
-    """Write sightings partitioned by UTC day.
+def write_by_day(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` partitioned by its ``day`` column.
 
-    Each task sorts its own rows by day and writes its days one after the
-    other, so there is no shuffle and one open file per task; rows arrive
-    roughly in time order, so each task touches few days.
+    A task keeps the files of its days open side by side, so its rows are
+    neither shuffled nor sorted. Only the rows of a task that holds more than
+    ``OPEN_DAYS`` days are sorted by day, from the first day too many on.
+    Tasks read little, so they meet few days, and what they sort fits into memory.
     """
-    (with_day(df.select(*schema.SIGHTING_COLUMNS, *extra_columns))
-     .sortWithinPartitions("day")
-     .write.mode(mode).partitionBy("day").parquet(path))
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key) for key in _WRITE_SETTINGS}
+    try:
+        for key, value in _WRITE_SETTINGS.items():
+            conf.set(key, value)
+        df.write.mode(mode).partitionBy("day").parquet(path)
+    finally:
+        for key, value in before.items():
+            conf.set(key, value)
+
+
+def write_sightings(df: DataFrame, path: str, mode: str = "errorifexists",
+                    extra_columns: tuple[str, ...] = ()) -> None:
+    """Write sightings partitioned by UTC day."""
+    write_by_day(with_day(df.select(*schema.SIGHTING_COLUMNS, *extra_columns)), path, mode)
