@@ -17,10 +17,12 @@ from sightline.operators.enrich import attach_vendor, backfill_mac_hashes
 def combined_sightings(stored: DataFrame, legacy: DataFrame, uploaded: DataFrame | None = None) -> DataFrame:
     """Stored sightings, legacy rows with ids of their own, and uploaded ones; ``source`` names where a row came from.
 
-    Upload ids are numbered apart, so an equal id there is another sighting.
+    Upload ids are numbered apart, so an equal id there is another sighting. The
+    stored ids are merged in by partition: compressed well, they look small enough
+    to broadcast, but every executor would hold them all.
     """
     parts = stored.withColumn("source", F.lit("stored")).unionByName(
-        legacy.join(stored.select("id"), "id", "left_anti").withColumn("source", F.lit("legacy")))
+        legacy.join(stored.select("id").hint("merge"), "id", "left_anti").withColumn("source", F.lit("legacy")))
     return parts if uploaded is None else parts.unionByName(uploaded.withColumn("source", F.lit("upload")))
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from sightline import schema
+from sightline.operators import history
 from sightline.plans import enrichment
+from sightline.plans import history as history_plans
 from sightline.sources import tables
 
 START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -48,6 +50,7 @@ def sorted_writes(monkeypatch):
 
 @pytest.mark.parametrize("job", [
     enrichment.backfill_mac_hashes_job,
+    history_plans.build_history_job,
 ])
 def test_days_are_written_without_a_sort(spark, tables_dir, sorted_writes, job):
     assert job(spark, tables_dir).count() == 600
@@ -60,3 +63,10 @@ def test_more_days_than_are_kept_open(spark, tmp_path):
     back = tables.read_sightings(spark, str(tmp_path / "out"))
     assert sorted(back.collect()) == sorted(rows.select(*back.columns).collect())
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_stored_ids_are_not_broadcast(spark):
+    rows = sightings(spark, 5)
+    both = history.combined_sightings(rows, rows.withColumn("id", F.col("id") + 500))
+    assert "Broadcast" not in both._jdf.queryExecution().executedPlan().toString()
+    assert both.groupBy("source").count().sort("source").collect() == [("legacy", 500), ("stored", 600)]
