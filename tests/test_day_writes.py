@@ -51,6 +51,7 @@ def sorted_writes(monkeypatch):
 @pytest.mark.parametrize("job", [
     enrichment.backfill_mac_hashes_job,
     history_plans.build_history_job,
+    enrichment.backfill_device_names_job,
 ])
 def test_days_are_written_without_a_sort(spark, tables_dir, sorted_writes, job):
     assert job(spark, tables_dir).count() == 600
