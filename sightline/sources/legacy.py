@@ -51,6 +51,6 @@ def merge_legacy(spark: SparkSession, target_path: str, legacy: DataFrame, stagi
     stored = read_existing(spark, target_path)
     if stored is not None:
         stored = stored.select("id").where(F.col("id").between(bounds["lo"], bounds["hi"]))
-        legacy = legacy.join(stored, "id", "left_anti")
+        legacy = legacy.join(stored.hint("merge"), "id", "left_anti")  # not broadcast, however small the files
     write_sightings(legacy.repartitionByRange(utc_day("ts"), "id"), staging_path)
     write_sightings(read_sightings(spark, staging_path), target_path, mode="append")

@@ -9,7 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from sightline import schema
 from sightline.operators import history
-from sightline.plans import enrichment
+from sightline.plans import enrichment, ingestion
 from sightline.plans import history as history_plans
 from sightline.sources import tables
 
@@ -52,6 +52,7 @@ def sorted_writes(monkeypatch):
     enrichment.backfill_mac_hashes_job,
     history_plans.build_history_job,
     enrichment.backfill_device_names_job,
+    ingestion.merge_legacy_sightings_job,
 ])
 def test_days_are_written_without_a_sort(spark, tables_dir, sorted_writes, job):
     assert job(spark, tables_dir).count() == 600
