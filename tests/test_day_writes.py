@@ -54,6 +54,7 @@ def sorted_writes(monkeypatch):
     enrichment.backfill_device_names_job,
     ingestion.merge_legacy_sightings_job,
     enrichment.backfill_environments_job,
+    enrichment.enrich_sightings_job,
 ])
 def test_days_are_written_without_a_sort(spark, tables_dir, sorted_writes, job):
     assert job(spark, tables_dir).count() == 600
