@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +19,8 @@ from sightline.functions.time import bucket_start, clock_label, in_range, resolv
 
 #: Width of the first-level point chunks.
 CHUNK_SECONDS = 3600
+#: Parts into which the rows of one device are dealt.
+DEVICE_PARTS = 16
 
 _POINT = "struct<ts:timestamp,rssi:int>"
 
@@ -54,16 +56,19 @@ def shared_time_axis(series: DataFrame) -> DataFrame:
 def weak_device_sightings(rows: DataFrame, ceiling: int = -50) -> DataFrame:
     """Rows of devices none of whose rows is stronger than ``ceiling``.
 
-    Decided on the given rows only. An anti join against the (small) set of
-    devices with a strong reading; adaptive execution broadcasts that set or
-    splits a skewed device's partition.
+    Decided on the given rows only. The rows of each device are dealt into
+    ``DEVICE_PARTS`` parts, and an anti join drops the parts of devices with a
+    strong reading, so a device that is always near never lands in one task.
     """
     return _weak_only(rows, ceiling).select("mac_hash", "rssi", "name", "ts")
 
 
 def _weak_only(rows: DataFrame, ceiling: int) -> DataFrame:
-    strong = rows.where(F.col("rssi") > F.lit(ceiling)).select("mac_hash").distinct()
-    return rows.join(strong, "mac_hash", "left_anti")
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64("ts"), F.lit(DEVICE_PARTS)))
+    peak = F.max("_peak").over(Window.partitionBy("mac_hash"))
+    strong = (dealt.groupBy("mac_hash", "_part").agg(F.max("rssi").alias("_peak"))
+              .withColumn("_peak", peak).where(F.col("_peak") > F.lit(ceiling)).select("mac_hash", "_part"))
+    return dealt.join(strong, ["mac_hash", "_part"], "left_anti").select(*rows.columns)
 
 
 def _points(rows: DataFrame, newest_first: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from sightline import schema
-from sightline.operators import history
+from sightline.operators import history, series
 from sightline.plans import enrichment, ingestion
 from sightline.plans import history as history_plans
 from sightline.sources import tables
@@ -74,3 +74,19 @@ def test_stored_ids_are_not_broadcast(spark):
     both = history.combined_sightings(rows, rows.withColumn("id", F.col("id") + 500))
     assert "Broadcast" not in both._jdf.queryExecution().executedPlan().toString()
     assert both.groupBy("source").count().sort("source").collect() == [("legacy", 500), ("stored", 600)]
+
+
+def test_a_device_is_dealt_over_tasks(spark):
+    rows = sightings(spark, 600).repartition(4).withColumn("mac_hash", F.lit("near"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        weak = series.weak_device_sightings(rows)
+        assert weak.count() == 600 and weak.select(F.spark_partition_id()).distinct().count() > 1
+        one_strong = rows.withColumn("rssi", F.when(F.col("id") == 7, -40).otherwise(F.col("rssi")))
+        assert series.weak_device_sightings(one_strong).count() == 0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
