@@ -12,6 +12,10 @@ EXPORT_HEADERS = ("MAC", "RSSI", "Name", "Distanz", "Service UUID", "Herstellerd
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+#: Rows of one file; a spreadsheet holds 1,048,576 with the header.
+FILE_ROWS = 1_000_000
+
+
 def export_frame(df: DataFrame) -> DataFrame:
     """All rows as seven labelled columns; time cut to seconds (UTC text)."""
     cols = [F.col("mac"), F.col("rssi"), F.col("name"), F.col("distance"), F.col("service_uuid"),
@@ -20,8 +24,11 @@ def export_frame(df: DataFrame) -> DataFrame:
 
 
 def export_sightings(df: DataFrame, path: str) -> None:
-    """Write the export as CSV files with a header line, one per task."""
-    export_frame(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write the export as CSV files with a header line, each of at most ``FILE_ROWS`` rows.
+
+    Fields may hold line breaks, so a file is read back in one piece; its size must not grow with the table.
+    """
+    export_frame(df).write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

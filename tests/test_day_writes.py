@@ -11,7 +11,7 @@ from sightline import schema
 from sightline.operators import history, series
 from sightline.plans import enrichment, ingestion
 from sightline.plans import history as history_plans
-from sightline.sources import tables
+from sightline.sources import export, tables
 
 START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -90,3 +90,10 @@ def test_a_device_is_dealt_over_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_exported_files_have_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "FILE_ROWS", 100, raising=False)
+    export.export_sightings(sightings(spark, 5), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 6
+    assert export.read_export(spark, str(tmp_path / "out")).count() == 600
