@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,24 +26,22 @@ SEQUENCE = 2048
 #: The id that ends every document.
 END = 1
 TOKENIZER = "word_bpe_49k.json"
-#: Tokens packed together, and pieces of text whose ids a worker remembers at least.
-BUFFER_TOKENS, REMEMBERED_PIECES = 4_000_000, 300_000
+#: Tokens packed together, and words whose ids a worker remembers at least.
+BUFFER_TOKENS, REMEMBERED_WORDS = 4_000_000, 600_000
 #: Lengths are matched in steps of this many tokens, rounded up.
 STEP = 16
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
-_WORDS = re.compile("[^\x20\x09-\x0D]+")
-#: Words, with the full stops and commas behind a run of letters and digits apart.
-_PIECES = re.compile(r"[^\W_]++(?=[.,]*+(?:[\x20\x09-\x0D]|\Z))|[^\x20\x09-\x0D]+")
+_CAPITAL_SIGMA = "\u03a3".encode()
 
 
 class Words:
-    """Token ids piece by piece, as little-endian 32-bit integers.
+    """Token ids word by word, as little-endian 32-bit integers.
 
     The tokenizer makes a text lower-case and never joins characters across white
     space, nor letters to the full stops and commas that end a word. So a text's
-    ids are its pieces' ids in a row, and a piece seen before need not be
-    tokenised again.
+    ids are its words' ids in a row, and a word seen before, with or without them,
+    need not be tokenised again.
     """
 
     def __init__(self, path: str):
@@ -54,8 +51,8 @@ class Words:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.ends_run = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def _each(self, pieces: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -73,25 +70,36 @@ class Words:
             found += [data[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(line) else self._each(line)
         return found
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of ``pieces``. When too many are known, those not seen lately go."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known, self.before = {}, self.known
-        new = pieces - self.known.keys()
-        if seen := new & self.before.keys():
-            self.known.update(zip(seen, map(self.before.__getitem__, seen)))
-            new -= seen
-        letters = [p for p in new if p.isalpha()]
-        others = list(new.difference(letters))
-        self.known.update(zip(letters, self._letters(letters)))
-        self.known.update(zip(others, self._each(others)))
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of ``words``."""
+        new = {w for w in words if w not in self.known}
+        seen = new & self.before.keys()
+        self.known.update(zip(seen, map(self.before.__getitem__, seen)))
+        new -= seen
+        cut = {}
+        for word in new:
+            if word.endswith((b".", b",")) and _CAPITAL_SIGMA not in word:
+                stem = word.rstrip(b".,")
+                if stem.decode().isalnum():
+                    cut[word] = stem, word[len(stem):]
+        if cut:
+            self._learn(set().union(*cut.values()))
+            self.known.update((w, self.known[stem] + self.known[end]) for w, (stem, end) in cut.items())
+        rest = {w: w.decode() for w in new if w not in self.known}
+        letters = {w: text for w, text in rest.items() if text.isalpha()}
+        others = {w: text for w, text in rest.items() if w not in letters}
+        self.known.update(zip(letters, self._letters(list(letters.values()))))
+        self.known.update(zip(others, self._each(list(others.values()))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # The strings of special tokens are told apart by case, and a capital sigma has two lower-case forms.
-        pieces = [_WORDS.findall(t) if "<|" in t or "\u03a3" in t else _PIECES.findall(t.lower()) for t in texts]
-        self._learn(set().union(*pieces))
+        lower = [t if "<|" in t or "\u03a3" in t else t.lower() for t in texts]
+        words = [t.encode().split() for t in lower]  # in bytes, only ASCII white space separates
+        if len(self.known) > REMEMBERED_WORDS:  # those not seen lately go
+            self.known, self.before = {}, self.known
+        self._learn(set().union(*words))
         end = np.array([END], dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, ps)) + end for ps in pieces]
+        return [b"".join(map(self.known.__getitem__, ws)) + end for ws in words]
 
 
 @functools.lru_cache(maxsize=1)

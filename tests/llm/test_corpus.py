@@ -134,6 +134,18 @@ def test_packing_keeps_every_token(rows, docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_words_are_remembered_with_their_full_stops(monkeypatch):
+    """Text made up for the test. Ids equal the tokenizer's for whole texts, also when earlier words were forgotten."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    texts = ["Cats, dogs. (cats). x_y. 3.5, a.b.,, .", "<|endoftext|> Dogs. <|x. CATS", "\u039f\u0394\u039f\u03a3. \u03a3", "a\x1cb\x85c d\u00a0e.", ""]
+    expected = [np.array([*packing.Words(path).tokenizer.encode(t, add_special_tokens=False).ids, packing.END], "<u4").tobytes() for t in texts]
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 10, raising=False)
+    words = packing.Words(path)
+    for _ in range(3):
+        assert words.encode(texts) == expected
+        assert {b"cats,", b"dogs."} <= words.known.keys()
+
+
 def test_language_held_out_accuracy(spark, none):
     rng = random.Random(3)
     letters = {"x": "abcdeé", "y": "defghß"}
