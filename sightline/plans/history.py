@@ -11,7 +11,7 @@ from sightline.session import new_output_path, use_utc
 from sightline.sources import ingest
 from sightline.sources.legacy import upgrade_sightings
 from sightline.sources.registry import load_vendor_registry
-from sightline.sources.tables import read_sightings, read_table, write_sightings
+from sightline.sources.tables import read_sightings, read_small_parts, read_table, write_sightings
 
 
 def build_history_job(spark: SparkSession, tables_dir: str, salt: str = d.FLEET_SALT,
@@ -45,6 +45,7 @@ def vendor_counts_job(spark: SparkSession, tables_dir: str, salt: str = d.FLEET_
 
 def built_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
     """The history that an earlier :func:`build_history_job` wrote to ``history_dir``; without one, a new one is built."""
+    read_small_parts(spark)
     if history_dir is None:
         return build_history_job(spark, tables_dir)
     use_utc(spark)

@@ -21,8 +21,15 @@ from sightline.session import new_output_path
 
 #: Days that a task writes side by side; each takes a few MB.
 OPEN_DAYS = 16
-#: Sightings take some ten bytes each in a file and hundreds in memory, so a task that writes them reads 16 MB at most.
-_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS), "spark.sql.files.maxPartitionBytes": "16m"}
+#: Sightings take some ten bytes each in a file and hundreds in memory, so a task reads some 16 MB of them, from files or a shuffle.
+_SMALL_PARTS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS)} | _SMALL_PARTS
+
+
+def read_small_parts(spark: SparkSession) -> None:
+    """Let the session's tasks read some 16 MB each, so that what they sort or group fits into memory."""
+    for key, value in _SMALL_PARTS.items():
+        spark.conf.set(key, value)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -116,4 +116,6 @@ def test_reports_read_a_history_built_before(spark, data_root, tmp_path):
     for job, report in ((jobs.device_inventory_job, history.device_inventory), (jobs.device_retention_job, history.device_retention),
                         (jobs.environment_comparison_job, history.environment_comparison),
                         (jobs.unique_devices_job, history.unique_devices)):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
         assert_same_rows(job(spark, f"{tmp_path}/no tables are read", folder), report(rows))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
