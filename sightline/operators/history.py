@@ -44,15 +44,16 @@ def device_inventory(history: DataFrame) -> DataFrame:
 
     The usual name is the most frequent one, of equally frequent names the first.
     """
-    parts = history.groupBy("mac_hash", "name", "sensor_id", utc_day("ts").alias("day")).agg(
+    # A device has few vendors. As a key they leave only numbers to aggregate, which needs no sort of all sightings.
+    parts = history.groupBy("mac_hash", "name", "sensor_id", utc_day("ts").alias("day"), "vendor").agg(
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("n"),
-        F.max("rssi").alias("max_rssi"), F.max(F.when(F.col("vendor") != UNKNOWN_VENDOR, F.col("vendor"))).alias("vendor"))
+        F.max("rssi").alias("max_rssi"))
     names = (parts.where(F.col("name") != "").groupBy("mac_hash", "name").agg(F.sum("n").alias("n"))
              .groupBy(F.col("mac_hash").alias("_device")).agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("name")))
     devices = parts.groupBy("mac_hash").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("n").alias("sightings"),
         F.count_distinct("day").alias("days"), F.count_distinct("sensor_id").alias("sensors"),
-        F.max("max_rssi").alias("max_rssi"), F.coalesce(F.max("vendor"), F.lit(UNKNOWN_VENDOR)).alias("vendor"))
+        F.max("max_rssi").alias("max_rssi"), F.coalesce(F.max(F.when(F.col("vendor") != UNKNOWN_VENDOR, F.col("vendor"))), F.lit(UNKNOWN_VENDOR)).alias("vendor"))
     return devices.join(names, F.col("mac_hash").eqNullSafe(F.col("_device")), "left").select(
         "mac_hash", "first_seen", "last_seen", "sightings", "days", "sensors", "max_rssi",
         normalized_name("name").alias("name"), "vendor")

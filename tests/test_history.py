@@ -32,6 +32,16 @@ def test_inventory_line(spark):
     assert got == {"a": (3, 2, 2, -40, "a", "Acme"), "": (1, 1, 1, -70, "Others", "Unbekannt")}
 
 
+def test_sightings_are_not_sorted_for_the_inventory(spark):
+    rows = seen(spark, ("a", 0, -50, "b", None, None, "Acme"))
+    nearest = None
+    for line in history.device_inventory(rows)._jdf.queryExecution().executedPlan().toString().splitlines():
+        if "Aggregate(" in line:
+            nearest = line
+        if "Scan" in line:
+            assert " HashAggregate(" in nearest
+
+
 def test_retention_by_week(spark):
     rows = seen(spark, *[(m, d, -50, "", None, "s", "") for m, d in [("a", 0), ("a", 6), ("b", 6), ("a", 14), ("c", 7)]])
     week = lambda n: dt.date(2025, 1, 6) + dt.timedelta(weeks=n)
