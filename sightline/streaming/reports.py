@@ -89,12 +89,16 @@ def silent_sensors_stream(uploads: DataFrame, silence_seconds: int = 600, latene
 
 
 def scan_snapshots_stream(stream: DataFrame, width_seconds: int = 5, lateness: str = LATENESS) -> DataFrame:
-    """First reading per sensor, scan and device, emitted once the scan has closed."""
-    first = F.min(F.struct("ts", "id", "rssi", "name")).alias("first")
-    return (_watermarked(stream, lateness)
-            .groupBy("sensor_id", F.window("ts", f"{width_seconds} seconds").alias("w"), "mac_hash").agg(first)
-            .select("sensor_id", F.col("w.start").alias("scan_ts"), "mac_hash", "first.id", "first.rssi",
-                    "first.ts", "first.name"))
+    """First reading per sensor, scan and device, emitted once the scan has closed.
+
+    State is kept per scan, not per device: there are far fewer entries to look up, write and remove.
+    """
+    scans = (_watermarked(stream, lateness)
+             .groupBy("sensor_id", F.window("ts", f"{width_seconds} seconds").alias("w"))
+             .agg(F.array_sort(F.collect_list(F.struct("mac_hash", "ts", "id", "rssi", "name"))).alias("_rows")))
+    firsts = F.filter("_rows", lambda x, i: (i == 0) | ~F.get(F.col("_rows"), i - 1)["mac_hash"].eqNullSafe(x["mac_hash"]))
+    return (scans.select("sensor_id", F.col("w.start").alias("scan_ts"), F.explode(firsts).alias("_first"))
+            .select("sensor_id", "scan_ts", "_first.mac_hash", "_first.id", "_first.rssi", "_first.ts", "_first.name"))
 
 
 def scan_reports_stream(stream: DataFrame, width_seconds: int = 5, threshold: int = -80,

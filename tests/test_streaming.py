@@ -51,6 +51,35 @@ def test_stream_scan_reports(spark):
     assert len(rows) == scans.scan_summary(scans.scan_snapshots(ten)).count()
 
 
+def test_stream_scan_snapshots(spark):
+    """The same first readings as in batch, from one state entry per scan; one device key is missing."""
+    root = new_output_path(spark, "test_stream_snapshots")
+    ten = ten_sightings(spark).withColumn("mac_hash", F.nullif("mac_hash", F.lit("b")))
+    ten.coalesce(1).write.parquet(f"{root}/feed")
+    query = jobs.start_append(live.scan_snapshots_stream(file_stream(spark, f"{root}/feed", "sightings")), f"{root}/sink",
+                              f"{root}/chk", available_now=True)
+    query.awaitTermination()
+    expected = scans.scan_snapshots(ten)
+    entries = sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress)
+    assert entries == scans.scan_summary(expected).count() < expected.count()
+    late = [(99, "", "late", 0, dt.datetime(2025, 4, 23, tzinfo=dt.timezone.utc), "", 0.0, "", "", "", "s1")]
+    spark.createDataFrame(late, schema.SIGHTINGS).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    jobs.start_append(live.scan_snapshots_stream(file_stream(spark, f"{root}/feed", "sightings")), f"{root}/sink",
+                      f"{root}/chk", available_now=True).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{root}/sink"), expected)
+
+
+def test_tasks_read_little_of_a_stream(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        path = new_output_path(spark, "test_small_parts")
+        ten_sightings(spark).write.parquet(path)
+        file_stream(spark, path, "sightings")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @pytest.mark.parametrize("name", ["interval_stats", "near_minute_summary", "presence_sessions"])
 def test_quiet_period_closes_groups(spark, name):
     """Only rows that the report leaves out follow the first row, which is still reported."""
