@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.staging import table
+from sightline.llm.staging import small_batches, table
 
 #: Documents read per language when training; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 400
@@ -168,6 +168,7 @@ def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Langua
 
 def _predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang`` and ``score``; null where the text has no letter."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double>")

@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType
 
 from sightline.llm.components import connected_components
 from sightline.llm.shingles import chunks, plain_words, word_runs
-from sightline.llm.staging import stage, table
+from sightline.llm.staging import small_batches, stage, table
 
 SHINGLE_WORDS = 5
 #: Documents are linked when this percentage of all their shingles is shared.
@@ -180,6 +180,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that share an id should be copies; a null id is never kept. Other columns are
     ignored; an empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
     sketches = stage(words.mapInArrow(_sketches, _SKETCH), "near_sketches")
     classes = stage(sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")

@@ -20,14 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.staging import table
+from sightline.llm.staging import small_batches, table
 
 SEQUENCE = 2048
 #: The id that ends every document.
 END = 1
 TOKENIZER = "word_bpe_49k.json"
 #: Tokens packed together, and words whose ids a worker remembers at least.
-BUFFER_TOKENS, REMEMBERED_WORDS = 4_000_000, 600_000
+BUFFER_TOKENS, REMEMBERED_WORDS = 4_000_000, 200_000
 #: Lengths are matched in steps of this many tokens, rounded up.
 STEP = 16
 
@@ -234,6 +234,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     ``tokenizers`` library, by default the one in the folder TOKENIZER_DIR.
     Other columns are ignored; an empty table gives no pieces.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(lambda batches: _packed(batches, tokenizer), PIECES)
 

@@ -9,12 +9,19 @@ from sightline.session import new_output_path
 
 #: White space that separates words; every other character belongs to a word.
 SPACE = r"\x20\x09-\x0D"
+#: Documents handed to Python at a time.
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand Python a few MB of texts at a time; both sides hold each batch in memory, some of it twice."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -311,3 +312,13 @@ def test_mix_follows_the_schedule(spark):
     assert len(mixed) == 600 and all(len(places[t]) == 2 for _, t, source in rows if source == "b")
     assert all(b - a > 200 for p in places.values() for a, b in zip(p, p[1:]))
     assert all(abs(sources[i:i + 60].count("b") - 40) <= 8 for i in range(0, 600, 60))
+
+
+@pytest.mark.parametrize("operator", [
+    near_dedup.near_duplicates, packing.pack_documents, lambda docs: language.identify(docs, language.train(docs))])
+def test_texts_reach_python_in_small_batches(spark, docs, operator):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    operator(docs)
+    sizes = spark.range(3000, numPartitions=1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"id": [len(b)]}) for b in batches), "id long").collect()
+    assert sum(r["id"] for r in sizes) == 3000 and max(r["id"] for r in sizes) <= 500
