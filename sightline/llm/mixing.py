@@ -85,7 +85,9 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
              .withColumn("cell", cell(F.col("position"))).join(lookup, "cell")
              .filter("position >= slot_start and position < slot_end")
              .select(F.col("id").alias("slot"), "source_no"))
-    ranked = running_total(drawn, ["source_no"], F.col("slot"), F.lit(1), "rank", F.shiftright("slot", 16))
+    ranked = running_total(stage(drawn, "mix_drawn"), ["source_no"], F.col("slot"), F.lit(1), "rank",
+                           F.shiftright("slot", 16))
+    ranked = stage(ranked, "mix_ranked")
     dealt = ranked.groupBy("source_no").count()
     # The sequence deals a source a few slots more or less than planned: the surplus is dropped, the rest follows.
     missing = (plan.join(dealt, "source_no", "left").withColumn("count", F.coalesce("count", F.lit(0)))
@@ -149,6 +151,7 @@ def mixed_documents(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
     taken, slots = _mix(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), block)
+    taken = stage(taken, "mix_taken")
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     placed = (taken.filter("size > 0").withColumn("times", times).filter("times > 0")
               .groupBy(F.col("doc_id").alias("_key"))
@@ -159,7 +162,8 @@ def mixed_documents(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
               .select("_key", "_slot", "_start"))
     empty = taken.filter("size = 0").select(F.col("doc_id").alias("_key"), F.lit(None).cast("long").alias("_slot"),
                                             F.col("start").alias("_start")).distinct()
-    return keyed.join(placed.unionByName(empty), "_key").orderBy("_slot", "_start", "_key").select(*docs.columns)
+    places = stage(placed.unionByName(empty), "mix_places")
+    return keyed.join(places, "_key").orderBy("_slot", "_start", "_key").select(*docs.columns)
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -221,8 +221,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .groupBy("cloud", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
                .agg(F.collect_list(F.struct("doc", "component", "own", "shingles")).alias("members"))
                .select("i", "j", "members").mapInArrow(_bridges, "a long, b long"))
-    links = stage(stars.unionByName(bridges), "near_links")
-    groups = connected_components(links)
+    # The groups so far stand for the links within them, so only bridges are left to follow.
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                  .unionByName(bridges))
 
     reached = classes.join(groups, F.col("doc") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))

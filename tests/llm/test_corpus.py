@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from sightline.llm import (
-    chat, exact_dedup, language, mixing, near_dedup, packing, passages, privacy, vector_dedup, warc)
+    chat, components, exact_dedup, language, mixing, near_dedup, packing, passages, privacy, vector_dedup, warc)
 
 SCHEMA = "doc_id long, text string, lang string, source string, keep_id string, count int"
 
@@ -322,3 +322,15 @@ def test_texts_reach_python_in_small_batches(spark, docs, operator):
     sizes = spark.range(3000, numPartitions=1).mapInArrow(
         lambda batches: (pa.RecordBatch.from_pydict({"id": [len(b)]}) for b in batches), "id long").collect()
     assert sum(r["id"] for r in sizes) == 3000 and max(r["id"] for r in sizes) <= 500
+
+
+@pytest.mark.parametrize("module, operator, most", [
+    (components, lambda docs: components.connected_components(docs.selectExpr("doc_id", "doc_id + 3")), 1),
+    (mixing, mixing.mixed_documents, 5)])
+def test_plans_stay_small(docs, monkeypatch, module, operator, most):
+    """The driver holds all joins of a plan at once, so each written step has few."""
+    joins, stage = [], module.stage
+    count = lambda df: joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+    monkeypatch.setattr(module, "stage", lambda df, name: (count(df), stage(df, name))[1])
+    count(operator(docs))
+    assert max(joins) <= most, joins
